@@ -22,11 +22,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8, app_name="txnscope-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="txnscope-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    session = build_session(master="local[4]", shuffle_partitions=8, app_name="txnscope-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="txnscope-tests-"))
     yield session
     session.stop()
 
