@@ -20,7 +20,7 @@ def _landing(src_dir: str, parts: int) -> list[tuple[str, str]]:
     staged = tempfile.mkdtemp(prefix="txn-parts-")
     for table in ("txn_train", "txn_test"):
         rel = con.sql(f"SELECT * FROM read_parquet('{src_dir}/{table}.parquet')")
-        rows = rel.fetch_arrow_table()
+        rows = rel.to_arrow_table()
         step = -(-rows.num_rows // parts)
         for i in range(parts):
             path = f"{staged}/{table}-{i:04d}.parquet"

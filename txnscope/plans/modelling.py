@@ -81,6 +81,19 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
                        "is_fraud")
 
 
+def smote_oversample(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Train feature vectors with the smaller class raised by SMOTE to the larger's size.
+
+    Every input row is kept (``synthetic`` false, ``line_no`` its line number);
+    synthetic rows lie between a row of the smaller class and one of its five
+    nearest class neighbours and carry a null ``line_no``.
+    """
+    train = _vectors(spark, data_dir).where(F.col("source") == "train").select(
+        "line_no", "features", "is_fraud")
+    return rebalance.smote(train, "features", "is_fraud", seed, id_col="line_no").select(
+        "line_no", "synthetic", "features", "is_fraud")
+
+
 @dataclass
 class BalancedSet:
     rows: DataFrame          # role, source, line_no, synthetic, features, is_fraud

@@ -1,8 +1,8 @@
 """Reading and writing transaction files as CSV, the form in which they are published.
 
 Every field is read as text and then cast by header name, so a file whose columns
-come in another order, or with extra columns, binds correctly. Doubled quotes
-inside quoted fields (``"x, ""y"""``) are read as one quote.
+come in another order, or with extra columns, binds correctly. A doubled quote
+inside a quoted field is read as one quote.
 """
 
 from __future__ import annotations
@@ -19,8 +19,11 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     The unnamed leading line-number column of the published files is the
     ``rownum`` column; a column missing from the file reads as null.
     """
+    # An unquoted empty field is null and a quoted one ("") the empty string, so
+    # the reader's null marker is a character that never occurs in the files.
     text = (spark.read.option("header", True).option("escape", '"')
-            .option("multiLine", True).option("inferSchema", False).csv(path))
+            .option("multiLine", True).option("inferSchema", False)
+            .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
     present = set(text.columns)
     # The published files leave the leading line-number header empty.
     if "rownum" not in present and "_c0" in present:
@@ -29,7 +32,7 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     cols = []
     for field in RAW_SCHEMA.fields:
         if field.name in present:
-            cols.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
+            cols.append(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return text.select(*cols)
@@ -39,4 +42,5 @@ def write_transactions_csv(df: DataFrame, path: str) -> None:
     """Write rows in the raw layout as CSV with a header, quoting as the reader expects."""
     (df.select(*[f.name for f in RAW_SCHEMA.fields])
        .write.mode("errorifexists").option("header", True).option("escape", '"')
-       .csv(path))
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("emptyValue", '""').csv(path))
