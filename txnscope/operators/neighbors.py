@@ -1,4 +1,4 @@
-"""Exact k-nearest-neighbour joins in two dimensions, as Spark joins keyed by grid cell.
+"""Exact k-nearest-neighbour joins in two dimensions, as Spark joins over a cell tree.
 
 For every query point, the k reference points with the smallest Euclidean
 distance (ties to the smaller reference id). No side is broadcast and no query
@@ -6,21 +6,26 @@ is compared with every reference:
 
 1. Exact duplicates are thinned first: of the reference points sharing one
    coordinate, only the k smallest ids can ever be chosen, so a coordinate held
-   by a third of the table costs k rows from here on. The window that does this
-   is limited per partition before its shuffle.
-2. Points are keyed by a square grid cell of side ``w``. Each query joins the
-   references of its own and its eight neighbouring cells (an equi-join on the
-   cell key, so adaptive execution can split a hot cell) and keeps its k best.
-3. When the k-th distance is no larger than the distance from the query to
-   the edge of that 3x3 block, the answer is exact. Otherwise every cell the
-   circle of that radius touches is joined, and the k best there are exact.
-4. Queries whose block holds fewer than k references move to a grid four times
-   coarser. The coarsest grid spans the whole extent, so its block holds every
-   reference and the loop ends.
-
-The cell side starts from the extent and the reference count and is refined
-from the measured occupancy, so that an occupied cell holds a few times k
-points. Each level's undecided queries are checkpointed to the shared folder.
+   by a third of the table costs k rows from here on.
+2. References are keyed by a fine square cell, sized from the measured density
+   so that a typical reference shares its cell with about 2k others. Cell
+   summaries (count and bounding box of the references inside) are rolled up
+   level by level, each level's side four times the one below, until one level
+   spans the whole extent. A summary holds one row per occupied cell, so dense
+   spots and empty space cost the same.
+3. Each query descends the tree best-first. At every level its candidate cells
+   give an upper bound on its k-th distance (the smallest far-corner distance
+   at which the cells nearer than it hold k references); a cell whose nearest
+   edge lies beyond that bound is dropped, the others are replaced by their
+   occupied children, joined on the parent cell key.
+4. At the finest level, the nearest cells holding k references give a tight
+   bound; the references of every cell within that bound are compared and the
+   k best kept. Each step is an equi-join or a window over one query's few
+   candidate cells, so adaptive execution can split a hot cell.
+
+A query therefore compares itself with the references near its answer only,
+however unevenly the references are spread (points on a few lines, dense
+clusters, far outliers).
 """
 
 from __future__ import annotations
@@ -30,9 +35,18 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Cells of one level are 4x4 blocks of the level below: ids shift by two bits.
+SHIFT = 2
+# Deepest tree: the finest side never falls below extent / 4**MAX_LEVELS.
+MAX_LEVELS = 16
 OFFSETS = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
 
 
+def _slack(bound: Column) -> Column:
+    """A bound widened by a hair, so that rounding never drops an equal distance."""
+    return bound * F.lit(1 + 1e-9) + F.lit(1e-9)
+
+
 def _dist(qx: Column, qy: Column, rx: Column, ry: Column) -> Column:
     dx, dy = qx - rx, qy - ry
     return F.sqrt(dx * dx + dy * dy)
@@ -44,39 +58,93 @@ def thin_duplicates(refs: DataFrame, k: int) -> DataFrame:
     return refs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
-def _cells(df: DataFrame, x: str, y: str, side: float, prefix: str) -> DataFrame:
-    return df.withColumns({f"{prefix}cx": F.floor(F.col(x) / F.lit(side)),
-                           f"{prefix}cy": F.floor(F.col(y) / F.lit(side))})
+def _fine_cells(df: DataFrame, x: str, y: str, x0: float, y0: float, side: float,
+                names: tuple[str, str]) -> DataFrame:
+    return df.withColumns({names[0]: F.floor((F.col(x) - F.lit(x0)) / F.lit(side)),
+                           names[1]: F.floor((F.col(y) - F.lit(y0)) / F.lit(side))})
 
 
-def _top_k(pairs: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("qid").orderBy("distance", "rid")
-    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
+def _finest_side(refs: DataFrame, k: int, x0: float, y0: float, extent: float, n: int) -> float:
+    """A side at which a reference shares its cell with about 2k others on average.
 
-def _cell_side(refs: DataFrame, k: int, extent: float, n: int) -> float:
-    """A side at which occupied cells hold about 2k references on average."""
-    side = max(extent * math.sqrt(2.0 * k / max(n, 1)), 1e-9)
-    for _ in range(3):
-        occ = (_cells(refs, "rx", "ry", side, "").groupBy("cx", "cy").count()
-               .agg(F.avg("count")).first()[0])
+    The average is taken over references, not cells (sum of squared counts over
+    the count), so dense regions, where the work is, set the side.
+    """
+    floor_side = extent / (4 ** MAX_LEVELS)
+    side = max(extent * math.sqrt(2.0 * k / max(n, 1)), floor_side, 1e-9)
+    for _ in range(5):
+        counts = _fine_cells(refs, "rx", "ry", x0, y0, side, ("cx", "cy")).groupBy("cx", "cy").count()
+        occ = counts.agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0]
         if not occ:
             break
         factor = math.sqrt(2.0 * k / occ)
         if 0.7 < factor < 1.4:
             break
-        side = max(side * min(max(factor, 0.05), 20.0), 1e-9)
+        side = max(side * min(max(factor, 0.05), 20.0), floor_side, 1e-9)
     return side
 
 
+def _summaries(refs: DataFrame, levels: int) -> list[DataFrame]:
+    """Per level, one row per occupied cell: id, parent id, count and bounding box."""
+    level = (refs.groupBy("cx", "cy")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("rx").alias("minx"),
+                  F.max("rx").alias("maxx"), F.min("ry").alias("miny"),
+                  F.max("ry").alias("maxy")))
+    out = []
+    for _ in range(levels + 1):
+        level = level.withColumns({"pcx": F.shiftright("cx", SHIFT),
+                                   "pcy": F.shiftright("cy", SHIFT)}).checkpoint(eager=True)
+        out.append(level)
+        level = (level.groupBy(F.col("pcx").alias("cx"), F.col("pcy").alias("cy"))
+                 .agg(F.sum("n").alias("n"), F.min("minx").alias("minx"),
+                      F.max("maxx").alias("maxx"), F.min("miny").alias("miny"),
+                      F.max("maxy").alias("maxy")))
+    return out
+
+
+def _with_reach(pairs: DataFrame) -> DataFrame:
+    """Distances from the query to the nearest and the farthest corner of a cell's box."""
+    qx, qy = F.col("qx"), F.col("qy")
+    nx = F.greatest(F.col("minx") - qx, qx - F.col("maxx"), F.lit(0.0))
+    ny = F.greatest(F.col("miny") - qy, qy - F.col("maxy"), F.lit(0.0))
+    fx = F.greatest(qx - F.col("minx"), F.col("maxx") - qx)
+    fy = F.greatest(qy - F.col("miny"), F.col("maxy") - qy)
+    return pairs.withColumns({"near": F.sqrt(nx * nx + ny * ny), "far": F.sqrt(fx * fx + fy * fy)})
+
+
+def _prune_exact(pairs: DataFrame, k: int) -> DataFrame:
+    """Drops cells that cannot hold one of the query's k nearest references."""
+    running = (Window.partitionBy("qid").orderBy("far")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    held = F.sum("n").over(running)
+    bound = F.min(F.when(F.col("_held") >= k, F.col("far"))).over(Window.partitionBy("qid"))
+    return (pairs.withColumn("_held", held).withColumn("_bound", bound)
+            .where(F.col("_bound").isNull() | (F.col("near") <= _slack(F.col("_bound"))))
+            .drop("_held", "_bound"))
+
+
+def _nearest_cells(pairs: DataFrame, k: int) -> DataFrame:
+    """The cells nearest the query (by near edge) that together hold k references."""
+    running = (Window.partitionBy("qid").orderBy("near", "cx", "cy")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (pairs.withColumn("_before", F.sum("n").over(running) - F.col("n"))
+            .where(F.col("_before") < k).drop("_before"))
+
+
+def _top_k(pairs: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("qid").orderBy("distance", "rid")
+    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
 def knn_join(queries: DataFrame, refs: DataFrame, k: int = 10,
              payload: tuple[str, ...] = (), exact: bool = True) -> DataFrame:
     """The k nearest references of each query.
 
-    With ``exact=False`` the search stops at each query's 3x3 block of cells
-    holding at least k references: an approximate answer for tables too large
-    for the exact one, whose neighbours are real references at distances no
-    smaller than the true ones, at the cost of one join per grid level.
+    With ``exact=False`` the descent follows, at every level, only the nearest
+    cells that together hold k references, and the answer is the k best of the
+    finest such cells: an approximate answer at a bounded number of candidate
+    cells per query, whose neighbours are real references at distances no
+    smaller than the true ones.
 
     ``queries`` has ``qid`` (unique), ``qx``, ``qy``; ``refs`` has ``rid`` (unique,
     orderable), ``rx``, ``ry`` and the ``payload`` columns. Rows with a null
@@ -94,66 +162,60 @@ def knn_join(queries: DataFrame, refs: DataFrame, k: int = 10,
     if not rs[0] or qs[0] is None:
         return q.join(r, F.lit(False)).select(
             "qid", F.lit(0).alias("rank"), "rid", F.lit(0.0).alias("distance"), *payload)
-    extent = max(max(rs[2], qs[1]) - min(rs[1], qs[0]), max(rs[4], qs[3]) - min(rs[3], qs[2]),
-                 1e-9)
-    side = _cell_side(r, k, max(rs[2] - rs[1], rs[4] - rs[3], 1e-9), rs[0])
-    levels = max(0, math.ceil(math.log(max(extent / side, 1.0), 4))) + 1
-    results = []
-    pending = q
-    for level in range(levels):
-        w = side * (4 ** level)
-        last = level == levels - 1
-        rc = _cells(r, "rx", "ry", w, "")
-        qc = _cells(pending, "qx", "qy", w, "q")
-        offs = F.explode(F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"))
-                                   for a, b in OFFSETS])).alias("o")
-        block = (qc.select("*", offs)
-                 .withColumns({"cx": F.col("qcx") + F.col("o.dx"),
-                               "cy": F.col("qcy") + F.col("o.dy")}).drop("o"))
-        pairs = (block.join(rc, ["cx", "cy"])
-                 .withColumn("distance", _dist(F.col("qx"), F.col("qy"), F.col("rx"), F.col("ry"))))
-        best = _top_k(pairs, k).select(*out_cols).checkpoint(eager=True)
-        edge = F.least(F.col("qx") - (F.col("qcx") - 1) * F.lit(w),
-                       (F.col("qcx") + 2) * F.lit(w) - F.col("qx"),
-                       F.col("qy") - (F.col("qcy") - 1) * F.lit(w),
-                       (F.col("qcy") + 2) * F.lit(w) - F.col("qy"))
-        found = best.groupBy("qid").agg(F.count(F.lit(1)).alias("_n"),
-                                         F.max("distance").alias("_r"))
-        # A query with no reference in its block has no row in ``best``.
-        summary = (qc.join(found, "qid", "left")
-                   .withColumn("_n", F.coalesce("_n", F.lit(0)))
-                   .withColumn("_edge", edge))
-        if not exact:
-            status = F.when((F.col("_n") < k) & F.lit(not last), "coarser").otherwise("exact")
-        elif last:
-            status = F.when(F.col("_r") <= F.col("_edge"), "exact").otherwise("widen")
-        else:
-            status = (F.when(F.col("_n") < k, "coarser")
-                      .when(F.col("_r") <= F.col("_edge"), "exact").otherwise("widen"))
-        summary = summary.withColumn("_status", status).checkpoint(eager=True)
-        exact_ids = summary.where(F.col("_status") == "exact").select("qid")
-        results.append(best.join(exact_ids, "qid", "left_semi"))
-        widen = summary.where(F.col("_status") == "widen")
-        slack = F.col("_r") * F.lit(1 + 1e-9) + F.lit(1e-9)
-        rng = (widen.select(
-            "qid", "qx", "qy", "_r",
-            F.explode(F.sequence(F.floor((F.col("qx") - slack) / F.lit(w)),
-                                 F.floor((F.col("qx") + slack) / F.lit(w)))).alias("cx"),
-            F.floor((F.col("qy") - slack) / F.lit(w)).alias("_y0"),
-            F.floor((F.col("qy") + slack) / F.lit(w)).alias("_y1"))
-            .select("*", F.explode(F.sequence("_y0", "_y1")).alias("cy")))
-        wide_pairs = (rng.join(rc, ["cx", "cy"])
-                      .withColumn("distance",
-                                  _dist(F.col("qx"), F.col("qy"), F.col("rx"), F.col("ry")))
-                      .where(F.col("distance") <= F.col("_r")))
-        results.append(_top_k(wide_pairs, k).select(*out_cols))
-        pending = summary.where(F.col("_status") == "coarser").select("qid", "qx", "qy")
-        if last or pending.isEmpty():
+    x0, y0 = min(rs[1], qs[0]), min(rs[3], qs[2])
+    extent = max(max(rs[2], qs[1]) - x0, max(rs[4], qs[3]) - y0, 1e-9)
+    side = _finest_side(r, k, x0, y0, extent, rs[0])
+    levels = 0
+    while side * (4 ** levels) < extent:
+        levels += 1
+    # References keyed and laid out by finest cell: the summaries and the two
+    # final joins read them without another shuffle of the large side.
+    r = (_fine_cells(r, "rx", "ry", x0, y0, side, ("cx", "cy"))
+         .repartition("cx", "cy").checkpoint(eager=True))
+    trees = _summaries(r, levels)
+
+    # Every point's top-level id is 0 or 1 in each axis, so the 3x3 block
+    # around it holds every occupied top-level cell.
+    top = _fine_cells(q, "qx", "qy", x0, y0, side, ("_fx", "_fy"))
+    offs = F.explode(F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"))
+                               for a, b in OFFSETS])).alias("o")
+    pairs = (top.select("qid", "qx", "qy", offs,
+                        F.shiftright("_fx", SHIFT * levels).alias("_tx"),
+                        F.shiftright("_fy", SHIFT * levels).alias("_ty"))
+             .select("qid", "qx", "qy", (F.col("_tx") + F.col("o.dx")).alias("cx"),
+                     (F.col("_ty") + F.col("o.dy")).alias("cy"))
+             .join(trees[levels].drop("pcx", "pcy"), ["cx", "cy"]))
+    cell_cols = ["qid", "qx", "qy", "cx", "cy", "n", "near", "far"]
+    for level in range(levels, -1, -1):
+        pairs = _with_reach(pairs)
+        pairs = (_prune_exact(pairs, k) if exact else _nearest_cells(pairs, k)).select(*cell_cols)
+        if level == 0:
             break
-    out = results[0]
-    for extra in results[1:]:
-        out = out.unionByName(extra)
-    return out.select(*out_cols)
+        children = trees[level - 1].withColumnsRenamed({"cx": "_ccx", "cy": "_ccy"})
+        pairs = (pairs.select("qid", "qx", "qy", F.col("cx").alias("pcx"), F.col("cy").alias("pcy"))
+                 .join(children, ["pcx", "pcy"])
+                 .select("qid", "qx", "qy", F.col("_ccx").alias("cx"), F.col("_ccy").alias("cy"),
+                         "n", "minx", "maxx", "miny", "maxy"))
+        if level % 3 == 0:
+            pairs = pairs.checkpoint(eager=True)
+    pairs = pairs.checkpoint(eager=True)
+
+    def compare(cells: DataFrame, *extra: str) -> DataFrame:
+        return (cells.select("qid", "qx", "qy", "cx", "cy", *extra).join(r, ["cx", "cy"])
+                .withColumn("distance", _dist(F.col("qx"), F.col("qy"), F.col("rx"), F.col("ry"))))
+
+    first = _top_k(compare(_nearest_cells(pairs, k)), k)
+    if not exact:
+        return first.select(*out_cols)
+    # The k-th distance among the nearest cells bounds the answer; a query with
+    # fewer than k references in reach has no bound and compares all of them.
+    bounds = first.groupBy("qid").agg(
+        F.when(F.count(F.lit(1)) >= k, F.max("distance")).alias("_bound"))
+    reach = (pairs.join(bounds, "qid", "left")
+             .where(F.col("_bound").isNull() | (F.col("near") <= _slack(F.col("_bound")))))
+    found = compare(reach, "_bound").where(F.col("_bound").isNull()
+                                 | (F.col("distance") <= _slack(F.col("_bound"))))
+    return _top_k(found, k).select(*out_cols)
 
 
 def majority_vote(neighbours: DataFrame, label: str = "is_fraud", k: int = 10) -> DataFrame:
