@@ -158,3 +158,55 @@ def merchant_density(lines: DataFrame, cell: float = 0.5) -> DataFrame:
             .groupBy("cell_lon", "cell_lat")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.sum("is_fraud").cast("bigint").alias("n_frauds")))
+
+
+def fraud_by_merchant(lines: DataFrame) -> DataFrame:
+    """Lines, frauds and fraud rate per merchant, with its share of all lines and frauds.
+
+    One aggregation keyed by merchant: partial aggregation folds a hot merchant's
+    rows inside each partition, so the exchange carries one row per merchant and
+    partition. The totals come from the small per-merchant table, persisted once.
+    """
+    per = (lines.where(F.col("merchant").isNotNull())
+           .groupBy("merchant").agg(*_fraud_measures())
+           .checkpoint(eager=True))
+    total_lines, total_frauds = per.agg(F.sum("n_lines"), F.sum("fraud_count")).first()
+    return per.select(
+        "merchant", "n_lines", "fraud_count",
+        (F.col("fraud_count") / F.col("n_lines")).alias("fraud_rate"),
+        (F.col("n_lines") / F.lit(total_lines or 0)).alias("line_share"),
+        (F.when(F.lit(total_frauds or 0) > 0, F.col("fraud_count") / F.lit(total_frauds or 0))
+         .alias("fraud_share")))
+
+
+def night_of(ts: Column) -> Column:
+    """The evening date of a night payment (22:00 to 04:59 belongs to the night that
+    began at 22:00), null for a day-time payment."""
+    day = F.to_date(ts)
+    h = F.hour(ts)
+    return (F.when(h >= 22, day).when(h <= 4, F.date_sub(day, 1)))
+
+
+def card_night_bursts(lines: DataFrame, min_payments: int = 2) -> DataFrame:
+    """Per card and night, the runs of at least ``min_payments`` night payments.
+
+    Frauds tend to come in bursts on one card within a night. Each run reports
+    its payments, frauds and fraud share, first and last payment time and total
+    amount. Grouping by (card, night) rather than a window over each card keeps a
+    card with a third of all payments spread over partial aggregations.
+    """
+    ts = F.col("trans_ts")
+    return (lines.where(F.col("cc_num").isNotNull())
+            .select("cc_num", night_of(ts).alias("night"), ts.alias("trans_ts"), "amt",
+                    "is_fraud")
+            .where(F.col("night").isNotNull())
+            .groupBy("cc_num", "night")
+            .agg(F.count(F.lit(1)).alias("n_payments"),
+                 F.sum("is_fraud").cast("bigint").alias("fraud_count"),
+                 F.min("trans_ts").alias("first_payment"),
+                 F.max("trans_ts").alias("last_payment"),
+                 F.sum("amt").alias("total_amt"))
+            .where(F.col("n_payments") >= min_payments)
+            .withColumn("fraud_share", F.col("fraud_count") / F.col("n_payments"))
+            .select("cc_num", "night", "n_payments", "fraud_count", "fraud_share",
+                    "first_payment", "last_payment", "total_amt"))

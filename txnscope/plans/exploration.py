@@ -194,6 +194,40 @@ SELECT category, CAST(hour(ts) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS
 FROM {q.lines('txn_train')} WHERE category IS NOT NULL GROUP BY 1, 2
 """
 
+def fraud_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud count and rate per merchant, with its share of all lines and of all frauds."""
+    return ops.fraud_by_merchant(train_lines(spark, data_dir))
+
+
+FRAUD_BY_MERCHANT_SQL = f"""
+WITH m AS (SELECT merchant, CAST(count(*) AS BIGINT) AS n_lines,
+                  CAST(sum(is_fraud) AS BIGINT) AS fraud_count
+           FROM {q.lines('txn_train')} WHERE merchant IS NOT NULL GROUP BY merchant),
+t AS (SELECT sum(n_lines) AS tl, sum(fraud_count) AS tf FROM m)
+SELECT merchant, n_lines, fraud_count, CAST(fraud_count AS DOUBLE) / n_lines AS fraud_rate,
+       CAST(n_lines AS DOUBLE) / t.tl AS line_share,
+       CASE WHEN t.tf > 0 THEN CAST(fraud_count AS DOUBLE) / t.tf END AS fraud_share
+FROM m, t
+"""
+
+
+def card_night_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and night (22:00 to 04:59), runs of two or more payments and their frauds."""
+    return ops.card_night_bursts(train_lines(spark, data_dir))
+
+
+CARD_NIGHT_BURSTS_SQL = f"""
+WITH n AS (SELECT cc_num, ts, amt, is_fraud,
+                  CASE WHEN hour(ts) >= 22 THEN CAST(ts AS DATE)
+                       WHEN hour(ts) <= 4 THEN CAST(ts AS DATE) - 1 END AS night
+           FROM {q.lines('txn_train')} WHERE cc_num IS NOT NULL)
+SELECT cc_num, night, CAST(count(*) AS BIGINT) AS n_payments,
+       CAST(sum(is_fraud) AS BIGINT) AS fraud_count,
+       CAST(sum(is_fraud) AS DOUBLE) / count(*) AS fraud_share,
+       min(ts) AS first_payment, max(ts) AS last_payment, sum(amt) AS total_amt
+FROM n WHERE night IS NOT NULL GROUP BY cc_num, night HAVING count(*) >= 2
+"""
+
 # --- map ----------------------------------------------------------------------
 
 
