@@ -23,6 +23,7 @@ CASES = [
     (ex.fraud_rate_by_state, ex.FRAUD_RATE_BY_STATE_SQL),
     (ex.fraud_by_category_hour, ex.FRAUD_BY_CATEGORY_HOUR_SQL),
     (ex.fraud_by_merchant, ex.FRAUD_BY_MERCHANT_SQL),
+    (ex.fraud_by_state_outline, ex.FRAUD_BY_STATE_OUTLINE_SQL),
     (ex.card_night_bursts, ex.CARD_NIGHT_BURSTS_SQL),
     (ex.merchant_points, ex.MERCHANT_POINTS_SQL),
     (ex.merchant_density, ex.MERCHANT_DENSITY_SQL),

@@ -131,6 +131,21 @@ def fraud_rate_by_state(lines: DataFrame, states: DataFrame) -> DataFrame:
             .select("state", "state_name", "n_lines", "fraud_rate"))
 
 
+def fraud_by_state_outline(lines: DataFrame, states: DataFrame) -> DataFrame:
+    """Every state of the map layer with its outline ring and its fraud rate.
+
+    The data of a filled state map: a state without payments keeps its outline,
+    with 0 lines and a null rate. Lines are aggregated per state code first, so
+    the join meets one row per state on each side.
+    """
+    rates = (lines.where(F.col("state").isNotNull()).groupBy("state")
+             .agg(F.count(F.lit(1)).alias("n_lines"),
+                  F.avg("is_fraud").cast("double").alias("fraud_rate")))
+    return (states.join(rates, "state", "left")
+            .select("state", "state_name", "srid", "outline",
+                    F.coalesce("n_lines", F.lit(0)).alias("n_lines"), "fraud_rate"))
+
+
 def fraud_by_category_hour(lines: DataFrame) -> DataFrame:
     """Lines and fraud count per occurring (category, hour of payment) pair."""
     return (lines.where(F.col("category").isNotNull())

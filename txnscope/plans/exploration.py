@@ -183,6 +183,21 @@ FROM r LEFT JOIN state_outlines s ON s.state = r.state
 """
 
 
+def fraud_by_state_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each map-layer state with its outline ring and fraud rate over the raw train lines."""
+    return ops.fraud_by_state_outline(raw_train_lines(spark, data_dir),
+                                      read_states(spark, data_dir))
+
+
+FRAUD_BY_STATE_OUTLINE_SQL = f"""
+WITH r AS (SELECT state, CAST(count(*) AS BIGINT) AS n_lines, avg(is_fraud) AS fraud_rate
+           FROM {q.raw_lines('txn_train')} WHERE state IS NOT NULL GROUP BY state)
+SELECT s.state, s.state_name, s.srid, s.outline, CAST(coalesce(r.n_lines, 0) AS BIGINT) AS n_lines,
+       r.fraud_rate
+FROM state_outlines s LEFT JOIN r ON r.state = s.state
+"""
+
+
 def fraud_by_category_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and fraud count per occurring (category, hour) pair."""
     return ops.fraud_by_category_hour(train_lines(spark, data_dir))
