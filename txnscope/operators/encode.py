@@ -41,14 +41,17 @@ def encode_columns(df: DataFrame, dictionary: DataFrame, columns: list[str]) ->
     return out.select(*order)
 
 
-def dictionary_levels(dictionary: DataFrame, column: str) -> list[str]:
-    """The ordered values of one column's dictionary, for one-hot widths.
+def dictionary_levels(dictionary: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """The ordered values of each column's dictionary, for one-hot widths.
 
-    Only the vocabulary reaches the driver; it is what fixes the vector width.
+    Only the vocabularies reach the driver, in one job; they fix the vector width.
     """
-    rows = (dictionary.where(F.col("column_name") == F.lit(column))
-            .select("value", "code").orderBy("code").collect())
-    return [r.value for r in rows]
+    rows = (dictionary.where(F.col("column_name").isin(*columns))
+            .select("column_name", "value", "code").collect())
+    levels: dict[str, list[str]] = {c: [] for c in columns}
+    for r in sorted(rows, key=lambda r: (r.column_name, r.code)):
+        levels[r.column_name].append(r.value)
+    return levels
 
 
 def one_hot(c: Column, levels: list[str]) -> Column:

@@ -31,7 +31,13 @@ EPOCHS = 4
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.feature_vectors(spark, data_dir)
+    """The feature vectors, written once to the checkpoint folder.
+
+    A fit reads its input several times (width, mean, covariance, split sizes);
+    reading the written vectors spares each pass the parsing and the shuffle
+    that removes replayed lines.
+    """
+    return prep.feature_vectors(spark, data_dir).checkpoint(eager=True)
 
 
 def pca_features(spark: SparkSession, data_dir: str, k: int = N_COMPONENTS) -> DataFrame:
@@ -109,8 +115,12 @@ def build_balanced_set(spark: SparkSession, data_dir: str, size: int = MAJORITY_
     vecs = _vectors(spark, data_dir)
     pca = fx.fit_pca(vecs, "features", N_COMPONENTS)
     pca.save(spark, f"{folder}/pca")
-    comps = vecs.select(*KEY, fx.project(F.col("features"), pca).alias("features"), "is_fraud")
-    split = sampling.train_val_test_split(comps, seed, KEY).checkpoint(eager=True)
+    # The split depends on the keys only; projecting after it keeps the
+    # projection out of the split's counting passes.
+    split = (sampling.train_val_test_split(vecs, seed, KEY)
+             .select(*KEY, "split", fx.project(F.col("features"), pca).alias("features"),
+                     "is_fraud")
+             .checkpoint(eager=True))
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     reduced = sampling.undersample_majority(train, size, seed, KEY)

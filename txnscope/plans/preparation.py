@@ -260,8 +260,8 @@ def model_feature_table_of(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The numeric model table and the category/gender dictionary it used."""
     complete = complete_model_rows(rows)
     dictionary = encode.value_dictionary(complete, ["category", "gender"])
-    cats = encode.dictionary_levels(dictionary, "category")
-    genders = encode.dictionary_levels(dictionary, "gender")
+    levels = encode.dictionary_levels(dictionary, ["category", "gender"])
+    cats, genders = levels["category"], levels["gender"]
     table = complete.select(
         "source", "line_no", *encode.NUMERIC_FEATURES,
         encode.one_hot(F.col("category"), cats).alias("category_onehot"),
@@ -269,6 +269,11 @@ def model_feature_table_of(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return table, dictionary
 
 
+def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the model table, before encoding: no one-hot, no dictionary job."""
+    return complete_model_rows(prepare_model(spark, data_dir))
+
+
 def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten numeric features plus one-hot category and gender, with the label."""
     return model_feature_table_of(prepare_model(spark, data_dir))[0]

@@ -39,20 +39,23 @@ def balanced_sample_by_category(spark: SparkSession, data_dir: str,
 
 def train_val_test_split(spark: SparkSession, data_dir: str, seed: int = 2) -> DataFrame:
     """Model rows of both files split 70 / 15 / 15 at random, exact sizes."""
-    table = prep.model_feature_table(spark, data_dir).select(*MODEL_KEY, "is_fraud")
+    # The split reads its input three times (size, bucket counts, labels): the
+    # keys and labels are written once rather than re-parsed each time.
+    table = prep.complete_rows(spark, data_dir).select(*MODEL_KEY, "is_fraud") \
+        .checkpoint(eager=True)
     return sampling.train_val_test_split(table, seed, MODEL_KEY) \
         .select(*MODEL_KEY, "split", "is_fraud")
 
 
 def class_quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5th and 95th percentiles of the ten numeric features per class."""
-    table = prep.model_feature_table(spark, data_dir)
+    table = prep.complete_rows(spark, data_dir)
     return sampling.class_quantile_bounds(table, encode.NUMERIC_FEATURES)
 
 
 def quantile_trim_by_class(spark: SparkSession, data_dir: str, t: float = 0.001) -> DataFrame:
     """Model rows left after trimming each numeric feature per class, in turn."""
-    table = prep.model_feature_table(spark, data_dir).select(
+    table = prep.complete_rows(spark, data_dir).select(
         *MODEL_KEY, *encode.NUMERIC_FEATURES, "is_fraud")
     trimmed = sampling.quantile_trim_by_class(table, encode.NUMERIC_FEATURES, t)
     return trimmed.select(*MODEL_KEY, "is_fraud")
