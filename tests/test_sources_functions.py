@@ -72,3 +72,15 @@ def test_weekday_monday_zero(spark):
 def test_floor_bucket(spark):
     df = spark.createDataFrame([(499.99,), (500.0,), (-0.01,)], "x double")
     assert [r[0] for r in df.select(floor_bucket(F.col("x"), 500)).collect()] == [0.0, 500.0, -500.0]
+
+
+def test_wallclock_ignores_session_time_zone(spark):
+    # 02:30 on this date does not exist in New York (clocks jump from 02:00 to 03:00).
+    df = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-11-03 01:30:00",)], "t string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(parse_wallclock(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 11, 3, 1, 30)]

@@ -16,29 +16,21 @@ WALLCLOCK_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})
 DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
 
 
-def _field(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i).cast("int")
-
-
 def parse_wallclock(c: Column) -> Column:
     """Text to TIMESTAMP_NTZ, or null unless it names a real calendar date-time.
 
-    The fields are taken apart by pattern and rebuilt with
-    ``try_make_timestamp_ntz``, which yields null for a day or hour that does not
-    exist; no time zone is involved, so no daylight-saving gap can shift a value.
-    Second 60 is rejected explicitly (Spark would roll it into the next minute).
+    The pattern fixes the layout (no time zone, no fraction, no spaces around);
+    the cast to TIMESTAMP_NTZ then checks the calendar, giving null for a day,
+    hour, minute or second that does not exist (February 30, 25:00, second 60).
+    No time zone is involved, so no daylight-saving gap can shift a value. Both
+    are single built-in expressions inside the scan's generated code.
     """
-    p = WALLCLOCK_PATTERN
-    sec = _field(c, p, 6)
-    return F.when(
-        c.rlike(p) & (sec < 60),
-        F.try_make_timestamp_ntz(_field(c, p, 1), _field(c, p, 2), _field(c, p, 3),
-                                 _field(c, p, 4), _field(c, p, 5), sec.cast("decimal(8,6)")))
+    return F.when(c.rlike(WALLCLOCK_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def parse_birth_date(c: Column) -> Column:
     """Text to DATE, or null unless it names a real calendar date."""
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-M-d"))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def is_valid_wallclock(c: Column) -> Column:
