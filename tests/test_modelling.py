@@ -164,3 +164,11 @@ def test_confusion_cells_sum_to_test_rows(spark, small_dir):
     assert len(confusion) == 4
     bal = m.build_balanced_set(spark, small_dir)
     assert sum(r.n for r in confusion) == bal.rows.where("role = 'test'").count()
+
+
+def test_projection_keeps_null_arrays_null(spark):
+    df = spark.createDataFrame([([1.0, 2.0],), (None,), ([3.0, 5.0],)], "f array<double>")
+    model = fx.fit_pca(df.where(F.col("f").isNotNull()), "f", 1)
+    got = df.select(fx.project(F.col("f"), model).alias("p")).collect()
+    assert got[1].p is None
+    assert abs(got[0].p[0] + got[2].p[0]) < 1e-9 and got[0].p[0] != 0

@@ -2,14 +2,16 @@
 
 Both are fit/apply pairs. A fit is one or two aggregations over the rows; only
 its small result (a mean vector, a d x d covariance, deviations) reaches the
-driver, and applying it is a projection with the fitted numbers as literals,
-evaluated inside the scan's generated code.
+driver. Scaling applies as column expressions with the fitted numbers as
+literals; the component scores, a k x d matrix product, apply per Arrow batch.
 
 PCA centres the features first, as the published analysis's library does, then
 takes eigenvectors of the covariance by decreasing eigenvalue, each with its
 largest-magnitude entry made positive so that signs are reproducible. The
 covariance is a second pass over centred values: with unscaled features such as
 city population, raw sums of squares would lose the variance to cancellation.
+That pass multiplies each Arrow batch's centred rows in NumPy and lets Spark sum
+the per-task d x d matrices.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ import json
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 
 def array_width(df: DataFrame, col: str) -> int:
@@ -43,22 +47,43 @@ class PcaModel:
         return PcaModel(**json.loads(spark.read.text(path).first()[0]))
 
 
+def _centred_cross_products(df: DataFrame, col: str, mean: list[float]) -> tuple[int, np.ndarray]:
+    """Row count and the d x d sum of outer products of the centred rows.
+
+    Each task folds its Arrow batches into one d x d matrix with NumPy (one
+    matrix product per batch) and emits it as a single row; Spark then sums
+    the matrices entry by entry. Only the d x d total reaches the driver.
+    """
+    d = len(mean)
+    centre = np.asarray(mean, dtype=float)
+
+    def fold(batches):
+        total = np.zeros((d, d))
+        n = 0
+        for batch in batches:
+            if len(batch):
+                x = np.vstack(batch[col].to_numpy()).astype(float) - centre
+                total += x.T @ x
+                n += len(x)
+        yield pd.DataFrame({"g": [np.concatenate([[float(n)], total.ravel()])]})
+
+    parts = df.select(col).mapInPandas(fold, "g array<double>")
+    sums = (parts.select(F.posexplode("g").alias("pos", "v"))
+            .groupBy("pos").agg(F.sum("v").alias("v")).collect())
+    flat = np.zeros(d * d + 1)
+    for r in sums:
+        flat[r.pos] = r.v
+    return int(round(flat[0])), flat[1:].reshape(d, d)
+
+
 def fit_pca(df: DataFrame, col: str, k: int) -> PcaModel:
     """Principal components of an array column, centred, signs fixed; k capped at d."""
     d = array_width(df, col)
     x = F.col(col)
     mean_row = df.agg(*[F.avg(x[i]).alias(f"m{i}") for i in range(d)]).first()
     mean = [float(mean_row[i]) for i in range(d)]
-    centred = [x[i] - F.lit(mean[i]) for i in range(d)]
-    sums = [F.sum(centred[i] * centred[j]) for i in range(d) for j in range(i, d)]
-    row = df.agg(F.count(F.lit(1)), *sums).first()
-    n = row[0]
-    cov = np.zeros((d, d))
-    pos = 1
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = row[pos] / max(n - 1, 1)
-            pos += 1
+    n, cross = _centred_cross_products(df, col, mean)
+    cov = cross / max(n - 1, 1)
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1][:min(k, d)]
     comps = []
@@ -71,17 +96,26 @@ def fit_pca(df: DataFrame, col: str, k: int) -> PcaModel:
 
 
 def project(col: Column, model: PcaModel) -> Column:
-    """Scores of an array column on the fitted components, as an array of doubles."""
-    d = len(model.mean)
-    centred = [col[i] - F.lit(model.mean[i]) for i in range(d)]
-    scores = []
-    for comp in model.components:
-        expr = F.lit(0.0)
-        for i in range(d):
-            if comp[i] != 0.0:
-                expr = expr + centred[i] * F.lit(comp[i])
-        scores.append(expr)
-    return F.array(*scores)
+    """Scores of an array column on the fitted components, as an array of doubles.
+
+    One NumPy matrix product per Arrow batch: as column expressions the k x d
+    products exceed what Spark compiles into one method, and run several times
+    slower. A null array scores null.
+    """
+    comps = np.asarray(model.components, dtype=float)
+    centre = np.asarray(model.mean, dtype=float)
+
+    @pandas_udf("array<double>")
+    def scores(arrays: pd.Series) -> pd.Series:
+        out: list = [None] * len(arrays)
+        present = np.flatnonzero(arrays.notna().to_numpy())
+        if len(present):
+            x = np.vstack(arrays.iloc[present].to_numpy()).astype(float) - centre
+            for pos, row in zip(present, x @ comps.T):
+                out[pos] = row
+        return pd.Series(out, index=arrays.index, dtype=object)
+
+    return scores(col)
 
 
 @dataclass
