@@ -124,8 +124,11 @@ def build_balanced_set(spark: SparkSession, data_dir: str, size: int = MAJORITY_
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     reduced = sampling.undersample_majority(train, size, seed, KEY)
+    # SMOTE reads its input several times (class sizes, neighbours, copies,
+    # partners): the undersampled rows are written once.
     reduced = reduced.withColumn(
-        "_row_id", F.col("line_no") * 2 + (F.col("source") == "test").cast("long"))
+        "_row_id", F.col("line_no") * 2 + (F.col("source") == "test").cast("long")
+    ).checkpoint(eager=True)
     balanced = (rebalance.smote(reduced, "features", "is_fraud", seed, id_col="_row_id")
                 .drop("_row_id").checkpoint(eager=True))
     scaler = fx.fit_scaler(balanced, "features")
