@@ -74,3 +74,15 @@ def test_approximate_surface_shape(spark, small_dir):
     agree = exact.join(approx.withColumnRenamed("prediction", "p2"), ["ix", "iy"]) \
         .where(F.col("prediction") == F.col("p2")).count()
     assert agree >= 0.9 * exact.count()
+
+
+def test_all_references_on_one_point(spark):
+    # Thirty copies of one coordinate: only the ten smallest ids can be chosen.
+    refs = [(i, 5.0, 7.0) for i in range(30, 0, -1)] + [(100, 5.0, 9.0)]
+    queries = [(1, 5.0, 7.0), (2, -1e6, 3e6), (3, 5.0, 8.1)]
+    r = spark.createDataFrame(refs, "rid long, rx double, ry double")
+    q = spark.createDataFrame(queries, "qid long, qx double, qy double")
+    got = sorted(map(tuple, neighbors.knn_join(q, r, 10).select("qid", "rank", "rid", "distance")
+                     .collect()))
+    want = sorted(map(tuple, _brute(spark, q, r, 10).collect()))
+    assert got == want
