@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
+from txnscope.operators.profile import night_of
 from txnscope.plans import exploration as ex
 
 CASES = [
@@ -45,3 +49,12 @@ def test_matches_sql_on_small_tables(spark, small_dir, job, sql):
 def test_histogram_has_sixty_bins(spark, small_dir):
     rows = ex.amount_histogram(spark, small_dir).collect()
     assert [r.Amount_bins for r in sorted(rows)] == list(range(0, 1500, 25))
+
+
+def test_night_of_boundaries(spark):
+    times = [dt.datetime(2024, 1, 1, 22, 0, 0), dt.datetime(2024, 1, 2, 4, 59, 59),
+             dt.datetime(2024, 1, 2, 5, 0, 0), dt.datetime(2024, 1, 1, 21, 59, 59),
+             dt.datetime(2024, 3, 1, 0, 0, 0)]
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
+    got = [r[0] for r in df.select(night_of(F.col("ts"))).collect()]
+    assert got == [dt.date(2024, 1, 1), dt.date(2024, 1, 1), None, None, dt.date(2024, 2, 29)]
