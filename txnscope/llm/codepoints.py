@@ -95,6 +95,21 @@ def text_groups(texts: list[str]) -> Iterator[tuple[int, int, str]]:
         yield start, len(held), "\n".join(held)
 
 
+def row_groups(texts: list[str], chars: int = 1 << 22) -> Iterator[list[str]]:
+    """Neighbouring texts of about ``chars`` characters together, or one longer text.
+
+    Work on word arrays goes through the groups one by one, which bounds its memory.
+    """
+    first, size = 0, 0
+    for row, text in enumerate(texts):
+        if size and size + len(text) > chars:
+            yield texts[first:row]
+            first, size = row, 0
+        size += len(text)
+    if first < len(texts):
+        yield texts[first:]
+
+
 def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(word hashes of all texts in order, number of words of each text)."""
     up, down = _powers()
