@@ -176,7 +176,11 @@ def build_models(counts: pd.DataFrame) -> LanguageModels:
 
 
 def predict_languages(df: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
-    """``df`` with a struct column ``language``: lang_pred, score, entropy, fits."""
+    """``df`` with a struct column ``language``: lang_pred, score, entropy, fits.
+
+    Texts without any letter, null and empty ones included, are ``und`` with score 0. An
+    existing column ``language`` is replaced.
+    """
     shared = df.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf("lang_pred string, score double, entropy double, fits boolean")

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.llm.codepoints import TABLE_SIZE, hashed_words, text_groups, to_codes
+from txnscope.llm.codepoints import TABLE_SIZE, hashed_words, row_groups, text_groups, to_codes
 from txnscope.llm.held_out import is_held_out
 from txnscope.llm.storage import array_sum, written
 
@@ -173,7 +173,7 @@ def text_statistics(text: str) -> Column:
     """The statistics of a text column as an array; null counts as the empty text."""
     @F.pandas_udf("array<double>")
     def computed(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(statistics(batch.tolist())))
+        return pd.Series([row for part in row_groups(batch.tolist()) for row in statistics(part)])
 
     return computed(F.coalesce(F.col(text), F.lit("")))
 
