@@ -91,6 +91,12 @@ def test_smote_too_few(spark):
         rebalance.smote(_smote_input(spark, 5, 20), "features", "is_fraud", seed=1)
 
 
+def test_smote_too_few_even_if_equal_or_absent(spark):
+    for minority in (0, 5):
+        with pytest.raises(ValueError):
+            rebalance.smote(_smote_input(spark, minority, 5), "features", "is_fraud", seed=1)
+
+
 def test_class_neighbours_brute_force(spark):
     rnd = np.random.default_rng(9)
     pts = rnd.integers(0, 5, size=(300, 2)).astype(float)
@@ -139,6 +145,34 @@ def test_network_gradient_by_finite_differences():
         assert abs(numeric - grads[layer][idx]) < 1e-5
 
 
+def test_network_does_not_depend_on_partitions(spark):
+    rnd = np.random.default_rng(3)
+    rows = [([float(v) for v in x], int(x[0] > 0)) for x in rnd.normal(size=(600, 4))]
+    df = spark.createDataFrame(rows, "features array<double>, is_fraud int")
+    runs = [models.fit_network(df.repartition(n), "features", "is_fraud", epochs=2, shard_rows=200)[1]
+            .orderBy("epoch").collect() for n in (2, 9)]
+    for one, other in zip(*runs):
+        assert one.loss == pytest.approx(other.loss, abs=1e-9) and one.accuracy == other.accuracy
+
+
+@pytest.mark.parametrize("job", [m.pca_features, m.pca_features_train_fit])
+def test_every_component_of_the_jobs_equals_an_svd(spark, small_dir, job):
+    scores = job(spark, small_dir)
+    name = next(c for c, kind in scores.dtypes if kind == "array<double>")
+    vecs = prep.feature_vectors(spark, small_dir).select("source", "line_no", "features")
+    joined = scores.join(vecs.withColumnRenamed("features", "_raw"), ["source", "line_no"])
+    got, x = _matrix(joined, name), _matrix(joined, "_raw")
+    fit = x
+    if job is m.pca_features_train_fit:
+        fit = _matrix(joined.where("split = 'train'"), "_raw")
+    _, _, vt = np.linalg.svd(fit - fit.mean(axis=0), full_matrices=False)
+    assert got.shape[1] == 20
+    for j in range(20):
+        v = vt[j] if vt[j][np.argmax(np.abs(vt[j]))] > 0 else -vt[j]
+        want = (x - fit.mean(axis=0)) @ v
+        assert np.max(np.abs(got[:, j] - want)) <= 1e-6 * want.std()
+
+
 def test_network_learns(spark, small_dir):
     bal = m.build_balanced_set(spark, small_dir)
     net, history = models.fit_network(bal.rows.where("role = 'train'"), "features", "is_fraud",

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from txnscope.functions.numeric import floor_bucket
 from txnscope.functions.parsing import (age_at, parse_birth_date, parse_wallclock,
                                         weekday_of)
+from txnscope.operators import encode
+from txnscope.plans import exploration, rules
 from txnscope.sources.csv import read_transactions_csv, write_transactions_csv
 from txnscope.sources.tables import read_file
 
@@ -84,3 +86,24 @@ def test_wallclock_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 11, 3, 1, 30)]
+
+
+def test_jobs_read_csv_deliveries(spark, small_dir, tmp_path):
+    for source, table in (("train", "txn_train"), ("test", "txn_test")):
+        write_transactions_csv(read_file(spark, small_dir, source), f"{tmp_path}/{table}.csv")
+    for job in (exploration.fraud_profile, rules.rule_confusion):
+        want, got = [sorted(map(str, job(spark, str(d)).collect())) for d in (small_dir, tmp_path)]
+        assert got == want and want
+
+
+def test_times_with_a_trailing_line_break_are_invalid(spark):
+    df = spark.createDataFrame([("2024-01-01 10:00:00\n", "2024-01-01\n")], "t string, d string")
+    assert df.select(parse_wallclock(F.col("t")), parse_birth_date(F.col("d"))).first() == (None, None)
+
+
+def test_large_vocabularies_encode_alike(spark):
+    df = spark.createDataFrame([(1, "b"), (2, "a"), (3, None), (4, "b")], "id int, v string")
+    codes = encode.value_dictionary(df, ["v"])
+    for most in (0, 10):
+        rows = encode.encode_columns(df, codes, ["v"], broadcast_values=most).collect()
+        assert sorted(map(tuple, rows)) == [(1, 1), (2, 0), (4, 1)]

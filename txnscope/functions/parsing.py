@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 # A payment time: four-digit year, then month, day, hour, minute and second of
 # one or two digits each, as "2024-3-7 9:5:01" or "2024-03-07 09:05:01".
-WALLCLOCK_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+WALLCLOCK_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 # A birth date: four-digit year, month and day of one or two digits.
-DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 
 
 def parse_wallclock(c: Column) -> Column:

@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnscope.session import new_work_dir
+
+# Values of a dictionary, a few megabytes, that each task may hold.
+BROADCAST_VALUES = 50_000
+
 
 def value_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Codes for the distinct non-null values of each column, in ascending value order."""
@@ -23,19 +28,24 @@ def value_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def encode_columns(df: DataFrame, dictionary: DataFrame, columns: list[str]) -> DataFrame:
+def encode_columns(df: DataFrame, dictionary: DataFrame, columns: list[str],
+                   broadcast_values: int = BROADCAST_VALUES) -> DataFrame:
     """Replaces each column by its code; rows whose value has no code drop out.
 
-    One equi-join per column against that column's slice of the dictionary. The
-    slice holds one row per vocabulary value; adaptive execution turns the join
-    into a broadcast hash join once the slice's measured size is under the
-    broadcast threshold, and keeps a shuffle join beyond it.
+    The dictionary is written once and counted. Up to ``BROADCAST_VALUES`` values go to
+    every task, so the rows stay where they are however often one value occurs; a
+    larger vocabulary takes a shuffle join per column.
     """
+    folder = new_work_dir(df.sparkSession, "dictionary")
+    dictionary.write.mode("overwrite").parquet(folder)
+    dictionary = df.sparkSession.read.parquet(folder)
+    small = dictionary.count() <= broadcast_values
     out = df
     order = df.columns
     for c in columns:
         codes = (dictionary.where(F.col("column_name") == F.lit(c))
                  .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")))
+        codes = F.broadcast(codes) if small else codes
         out = (out.join(codes, F.col(c).cast("string") == F.col(f"_v_{c}"), "inner")
                .drop(c, f"_v_{c}").withColumnRenamed(f"_c_{c}", c))
     return out.select(*order)

@@ -76,6 +76,34 @@ def _centred_cross_products(df: DataFrame, col: str, mean: list[float]) -> tuple
     return int(round(flat[0])), flat[1:].reshape(d, d)
 
 
+def symmetric_eigen(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Eigenvalues and vectors by Jacobi rotations.
+
+    Feature variances differ by ten orders of magnitude. Rotations that clear one pair at
+    a time keep the small components as exact as the large ones; a general solver loses
+    them beside the largest.
+    """
+    a, vectors = matrix.astype(float).copy(), np.eye(len(matrix))
+    for _ in range(60):
+        turned = False
+        for p in range(len(a) - 1):
+            for q in range(p + 1, len(a)):
+                if abs(a[p, q]) <= 1e-17 * np.sqrt(abs(a[p, p] * a[q, q])):
+                    continue
+                turned = True
+                ratio = (a[q, q] - a[p, p]) / (2 * a[p, q])
+                tangent = (1.0 if ratio >= 0 else -1.0) / (abs(ratio) + np.hypot(1.0, ratio))
+                cosine = 1 / np.hypot(1.0, tangent)
+                turn = np.array([[cosine, cosine * tangent], [-cosine * tangent, cosine]])
+                a[:, [p, q]] = a[:, [p, q]] @ turn
+                a[[p, q]] = turn.T @ a[[p, q]]
+                a[p, q] = a[q, p] = 0.0
+                vectors[:, [p, q]] = vectors[:, [p, q]] @ turn
+        if not turned:
+            break
+    return np.diag(a).copy(), vectors
+
+
 def fit_pca(df: DataFrame, col: str, k: int) -> PcaModel:
     """Principal components of an array column, centred, signs fixed; k capped at d."""
     d = array_width(df, col)
@@ -84,7 +112,7 @@ def fit_pca(df: DataFrame, col: str, k: int) -> PcaModel:
     mean = [float(mean_row[i]) for i in range(d)]
     n, cross = _centred_cross_products(df, col, mean)
     cov = cross / max(n - 1, 1)
-    values, vectors = np.linalg.eigh(cov)
+    values, vectors = symmetric_eigen(cov)
     order = np.argsort(values)[::-1][:min(k, d)]
     comps = []
     for idx in order:
@@ -123,6 +151,16 @@ class ScalerModel:
     mean: list[float]
     scale: list[float]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Writes the fit as one row of two arrays."""
+        spark.createDataFrame([(self.mean, self.scale)], "mean array<double>, scale array<double>") \
+            .write.mode("errorifexists").parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> ScalerModel:
+        row = spark.read.parquet(path).first()
+        return ScalerModel(list(row["mean"]), list(row["scale"]))
+
 
 def fit_scaler(df: DataFrame, col: str) -> ScalerModel:
     """Per-entry mean and population deviation; a zero deviation scales by 1."""

@@ -5,10 +5,9 @@ The network has the published layout: 20 inputs, dense layers of 256 relu,
 trained on binary cross-entropy with RMSprop in mini-batches of 32. MLlib's
 perceptron offers neither mixed activations nor RMSprop, so training is
 data-parallel model averaging (McMahan et al., 2017): each epoch broadcasts
-the weights, every partition runs its mini-batches with NumPy in an Arrow
-batch map, and the new weights are the row-weighted mean of the partitions'
-weights, summed in Spark by chunk so that no task or the driver holds more
-than one copy per chunk.
+the weights, every shard of rows runs its mini-batches with NumPy, and the new
+weights are the row-weighted mean of the shards' weights, added up on the
+executors. Shards follow from the data, not from the cluster.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnscope.session import new_work_dir
+
 # --- decision tree -------------------------------------------------------------
 
 # MLlib's deepest tree; the published model has no depth limit.
@@ -57,7 +58,8 @@ LAYERS = [(256, "relu"), (256, "sigmoid"), (128, "sigmoid"), (128, "relu"), (64,
           (1, "sigmoid")]
 LEARNING_RATE, RHO, EPSILON = 0.001, 0.9, 1e-7
 BATCH = 32
-CHUNK = 8192
+# Rows of one shard: enough steps per epoch to learn, few enough for one task.
+SHARD_ROWS = 5000
 
 
 @dataclass
@@ -139,59 +141,48 @@ def train_partition(ws: list[np.ndarray], x: np.ndarray, y: np.ndarray, seed: in
     return ws, loss_sum, right
 
 
-def _epoch_fn(bc, features: str, label: str, seed: int):
-    def run(batches):
-        xs, ys = [], []
-        for pdf in batches:
-            if len(pdf):
-                xs.append(np.stack(pdf[features].to_numpy()).astype(float))
-                ys.append(pdf[label].to_numpy().astype(float))
-        if not xs:
-            return
-        x, y = np.concatenate(xs), np.concatenate(ys)
-        ws = Network(list(bc.value)).weights
-        import zlib
-        part_seed = seed + zlib.crc32(np.ascontiguousarray(y[:64]).tobytes())
-        new, loss_sum, right = train_partition(ws, x, y, part_seed)
-        flat = np.concatenate([w.ravel() for w in new]) * len(y)
-        for c, s in enumerate(range(0, len(flat), CHUNK)):
-            yield pd.DataFrame({"chunk": [c], "values": [flat[s:s + CHUNK]],
-                                "n": [len(y)], "loss": [loss_sum], "right": [right]})
+def _train_shard(bc, features: str, label: str, seed: int):
+    """Trains one shard from the shared weights; returns its weights times its rows."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack(pdf[features].to_numpy()).astype(float)
+        y = pdf[label].to_numpy().astype(float)
+        order = np.lexsort((y, *x.T))  # the same order however the rows arrive
+        new, loss, right = train_partition(list(bc.value), x[order], y[order],
+                                           seed + int(pdf["shard"].iloc[0]))
+        parts = [w.ravel() * len(y) for w in new] + [np.array([len(y), loss, right], dtype=float)]
+        return pd.DataFrame({"sums": [np.concatenate(parts).tobytes()]})
     return run
 
 
-def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum(np.stack(pdf["values"].to_numpy()), axis=0)
-    return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "values": [total]})
-
-
 def fit_network(train: DataFrame, features: str, label: str, epochs: int = 4,
-                seed: int = 0, partitions: int | None = None):
-    """Trains the network; returns it and per-epoch (epoch, loss, accuracy) rows."""
+                seed: int = 0, shard_rows: int = SHARD_ROWS):
+    """Trains the network; returns it and per-epoch (epoch, loss, accuracy) rows.
+
+    Rows fall into shards of about ``shard_rows`` by a seeded hash. In each epoch every
+    shard starts from the shared weights, and the new weights are their average by rows.
+    Shards depend on the data alone, so any number of cores or partitions gives the same
+    network but for rounding. Executors add the weights up in a tree.
+    """
     spark = train.sparkSession
     n_in = len(train.select(features).first()[0])
     net = Network.init(n_in, seed)
-    parts = partitions or spark.sparkContext.defaultParallelism
-    # Rebalanced training rows arrive grouped by class; spread them by hash so
-    # every partition sees both classes.
-    data = (train.select(features, label)
-            .repartition(parts, F.xxhash64(F.lit(f"network:{seed}"), features)))
-    data = data.checkpoint(eager=True)
+    shards = max(1, round(train.count() / shard_rows))
+    shard = F.pmod(F.xxhash64(F.lit(f"network:{seed}"), features), F.lit(shards))
+    folder = new_work_dir(spark, "network-rows")
+    train.select(features, label, shard.alias("shard")).write.mode("overwrite").parquet(folder)
+    data = spark.read.parquet(folder)
+    size = len(net.flat())
     history = []
     for epoch in range(1, epochs + 1):
         bc = spark.sparkContext.broadcast(net.weights)
-        parts_df = data.mapInPandas(_epoch_fn(bc, features, label, seed * 1000 + epoch),
-                                    "chunk int, values array<double>, n long, loss double, "
-                                    "right long").checkpoint(eager=True)
-        stats = parts_df.where("chunk = 0").agg(F.sum("n"), F.sum("loss"), F.sum("right")).first()
-        n = stats[0]
-        summed = (parts_df.select("chunk", "values").groupBy("chunk")
-                  .applyInPandas(_sum_chunks, "chunk int, values array<double>")
-                  .orderBy("chunk").collect())
-        flat = np.concatenate([np.asarray(r["values"]) for r in summed]) / n
-        net = net.with_flat(flat)
+        trained = data.groupBy("shard").applyInPandas(
+            _train_shard(bc, features, label, seed * 1_000_000 + epoch * 1000), "sums binary")
+        total = (trained.rdd.map(lambda row: np.frombuffer(row.sums))
+                 .treeReduce(lambda a, b: a + b))
+        n, loss, right = total[size:]
+        net = net.with_flat(total[:size] / n)
         bc.unpersist()
-        history.append((epoch, float(stats[1]) / n, float(stats[2]) / n))
+        history.append((epoch, float(loss / n), float(right / n)))
     return net, spark.createDataFrame(history, "epoch int, loss double, accuracy double")
 
 

@@ -25,15 +25,24 @@ def with_parsed_times(raw: DataFrame) -> DataFrame:
     })
 
 
-def distinct_lines(raw: DataFrame, keys: tuple[str, ...] = ("rownum",)) -> DataFrame:
-    """One row per line: copies sharing ``rownum`` (within a source) count once."""
+def distinct_lines(raw: DataFrame, keys: tuple[str, ...] = ("rownum",),
+                   columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per line: copies sharing ``rownum`` (within a source) count once.
+
+    A job that names its ``columns`` gets only those and the keys. Copies are exact, so
+    equal rows are copies; later filters then pass through to the scan, and no column is
+    sorted or shuffled that the job does not use.
+    """
+    if columns:
+        return raw.select(*keys, *[c for c in columns if c not in keys]).distinct()
     return raw.dropDuplicates(list(keys))
 
 
-def valid_lines(raw: DataFrame, keys: tuple[str, ...] = ("rownum",)) -> DataFrame:
+def valid_lines(raw: DataFrame, keys: tuple[str, ...] = ("rownum",),
+                columns: tuple[str, ...] = ()) -> DataFrame:
     """Distinct lines whose payment time is valid, with parsed time and birth date."""
     parsed = with_parsed_times(raw)
-    return distinct_lines(parsed.where(F.col("trans_ts").isNotNull()), keys)
+    return distinct_lines(parsed.where(F.col("trans_ts").isNotNull()), keys, columns)
 
 
 def with_age(lines: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def profile_dimensions() -> dict[str, Column]:
 
 def fraud_by_dimension(lines: DataFrame, dimension: str, name: str) -> DataFrame:
     """One of the eight single-dimension profiles, keyed by ``name``."""
-    return fraud_by(with_age(lines), profile_dimensions()[dimension], name)
+    aged = with_age(lines) if dimension == "age" else lines
+    return fraud_by(aged, profile_dimensions()[dimension], name)
 
 
 def fraud_profile(lines: DataFrame) -> DataFrame:

@@ -92,14 +92,13 @@ def smote(df: DataFrame, features: str, label: str, seed: int, k: int = 5,
     """
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     original = df.withColumn("synthetic", F.lit(False))
-    if len(counts) < 2:
-        return original
+    if len(counts) < 2 or min(counts.values()) < k + 1:
+        least = min(counts.values()) if len(counts) > 1 else 0
+        raise ValueError(f"the smaller class has {least} rows; at least {k + 1} are needed")
     (small, m), (_, big) = sorted(counts.items(), key=lambda kv: (kv[1], kv[0]))
     deficit = big - m
     if deficit == 0:
         return original
-    if m < k + 1:
-        raise ValueError(f"the smaller class has {m} rows; at least {k + 1} are needed")
     minority = df.where(F.col(label) == F.lit(small)).select(
         F.col(id_col).alias("_id"), F.col(features).alias("_f"))
     nbrs = class_neighbours(minority, k)

@@ -18,26 +18,26 @@ from txnscope.plans import sqlparts as q
 from txnscope.sources.tables import TRAIN, read_file, read_states
 
 
-def train_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct train lines with a valid payment time, parsed."""
-    return valid_lines(read_file(spark, data_dir, TRAIN))
+def train_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct train lines with a valid payment time, parsed; only ``columns`` if given."""
+    return valid_lines(read_file(spark, data_dir, TRAIN), columns=columns)
 
 
-def raw_train_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct train lines as delivered, time text unchecked."""
-    return distinct_lines(read_file(spark, data_dir, TRAIN))
+def raw_train_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct train lines as delivered, time text unchecked; only ``columns`` if given."""
+    return distinct_lines(read_file(spark, data_dir, TRAIN), columns=columns)
 
 
 # --- amount histogram ---------------------------------------------------------
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and share in 60 bins of 25 dollars over [0, 1500), empty bins included."""
-    return ops.amount_histogram(train_lines(spark, data_dir))
+    return ops.amount_histogram(train_lines(spark, data_dir, "amt", "is_fraud"))
 
 
 def amount_fraud_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 25-dollar bin, the percentages of fraud and non-fraud lines (the stacked bars)."""
-    return ops.amount_fraud_share(ops.amount_histogram(train_lines(spark, data_dir)))
+    return ops.amount_fraud_share(ops.amount_histogram(train_lines(spark, data_dir, "amt", "is_fraud")))
 
 
 AMOUNT_HISTOGRAM_SQL = f"""
@@ -63,47 +63,50 @@ FROM ({AMOUNT_HISTOGRAM_SQL})
 
 def fraud_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and percentage per 500-dollar amount bucket."""
-    return ops.fraud_by_dimension(train_lines(spark, data_dir), "amount", "amount_bucket")
+    return ops.fraud_by_dimension(train_lines(spark, data_dir, "amt", "is_fraud"), "amount", "amount_bucket")
 
 
 def fraud_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and percentage per five-year bucket of age at payment."""
-    return ops.fraud_by_dimension(train_lines(spark, data_dir), "age", "age_bucket")
+    return ops.fraud_by_dimension(train_lines(spark, data_dir, "trans_ts", "dob_date", "is_fraud"), "age", "age_bucket")
 
 
 def fraud_by_city_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and percentage per 50,000-inhabitant bucket of city population."""
-    return ops.fraud_by_dimension(train_lines(spark, data_dir), "city_pop", "city_pop_bucket")
+    return ops.fraud_by_dimension(train_lines(spark, data_dir, "city_pop", "is_fraud"), "city_pop", "city_pop_bucket")
 
 
 def fraud_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and percentage per gender value, exact text."""
-    return ops.fraud_by_dimension(train_lines(spark, data_dir), "gender", "gender")
+    return ops.fraud_by_dimension(train_lines(spark, data_dir, "gender", "is_fraud"), "gender", "gender")
 
 
 def fraud_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and percentage per hour of payment."""
-    return ops.fraud_by_dimension(train_lines(spark, data_dir), "hour", "hour")
+    return ops.fraud_by_dimension(train_lines(spark, data_dir, "trans_ts", "is_fraud"), "hour", "hour")
 
 
 def fraud_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and percentage per weekday of payment, Monday 0."""
-    return ops.fraud_by_dimension(train_lines(spark, data_dir), "wday", "wday")
+    return ops.fraud_by_dimension(train_lines(spark, data_dir, "trans_ts", "is_fraud"), "wday", "wday")
 
 
 def fraud_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and percentage per calendar month, years pooled."""
-    return ops.fraud_by_dimension(train_lines(spark, data_dir), "month", "month")
+    return ops.fraud_by_dimension(train_lines(spark, data_dir, "trans_ts", "is_fraud"), "month", "month")
 
 
 def fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and percentage per spending category, exact text."""
-    return ops.fraud_by_dimension(train_lines(spark, data_dir), "category", "category")
+    return ops.fraud_by_dimension(train_lines(spark, data_dir, "category", "is_fraud"), "category", "category")
+
+
+PROFILE_COLUMNS = ("amt", "trans_ts", "dob_date", "city_pop", "gender", "category", "is_fraud")
 
 
 def fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight profiles as one long table from one scan."""
-    return ops.fraud_profile(train_lines(spark, data_dir))
+    return ops.fraud_profile(train_lines(spark, data_dir, *PROFILE_COLUMNS))
 
 
 _PCT = ("CAST(sum(is_fraud) AS DOUBLE) / CAST(count(*) AS DOUBLE) * CAST(100 AS DOUBLE)")
@@ -159,7 +162,7 @@ FROM p GROUP BY dimension, bucket
 
 def category_rate_in_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud fraction per category among payments of 250 to 1300 dollars."""
-    return ops.category_rate_in_band(train_lines(spark, data_dir))
+    return ops.category_rate_in_band(train_lines(spark, data_dir, "amt", "category", "is_fraud"))
 
 
 CATEGORY_RATE_IN_BAND_SQL = f"""
@@ -171,7 +174,7 @@ GROUP BY category
 
 def fraud_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud fraction per cardholder state over the raw train lines, with state names."""
-    return ops.fraud_rate_by_state(raw_train_lines(spark, data_dir),
+    return ops.fraud_rate_by_state(raw_train_lines(spark, data_dir, "state", "is_fraud"),
                                    read_states(spark, data_dir))
 
 
@@ -185,7 +188,7 @@ FROM r LEFT JOIN state_outlines s ON s.state = r.state
 
 def fraud_by_state_outline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each map-layer state with its outline ring and fraud rate over the raw train lines."""
-    return ops.fraud_by_state_outline(raw_train_lines(spark, data_dir),
+    return ops.fraud_by_state_outline(raw_train_lines(spark, data_dir, "state", "is_fraud"),
                                       read_states(spark, data_dir))
 
 
@@ -200,7 +203,7 @@ FROM state_outlines s LEFT JOIN r ON r.state = s.state
 
 def fraud_by_category_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and fraud count per occurring (category, hour) pair."""
-    return ops.fraud_by_category_hour(train_lines(spark, data_dir))
+    return ops.fraud_by_category_hour(train_lines(spark, data_dir, "category", "trans_ts", "is_fraud"))
 
 
 FRAUD_BY_CATEGORY_HOUR_SQL = f"""
@@ -211,7 +214,7 @@ FROM {q.lines('txn_train')} WHERE category IS NOT NULL GROUP BY 1, 2
 
 def fraud_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and rate per merchant, with its share of all lines and of all frauds."""
-    return ops.fraud_by_merchant(train_lines(spark, data_dir))
+    return ops.fraud_by_merchant(train_lines(spark, data_dir, "merchant", "is_fraud"))
 
 
 FRAUD_BY_MERCHANT_SQL = f"""
@@ -228,7 +231,7 @@ FROM m, t
 
 def card_night_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card and night (22:00 to 04:59), runs of two or more payments and their frauds."""
-    return ops.card_night_bursts(train_lines(spark, data_dir))
+    return ops.card_night_bursts(train_lines(spark, data_dir, "cc_num", "trans_ts", "amt", "is_fraud"))
 
 
 CARD_NIGHT_BURSTS_SQL = f"""
@@ -248,7 +251,7 @@ FROM n WHERE night IS NOT NULL GROUP BY cc_num, night HAVING count(*) >= 2
 
 def merchant_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train line's merchant location as a map point with its label."""
-    return ops.merchant_points(raw_train_lines(spark, data_dir))
+    return ops.merchant_points(raw_train_lines(spark, data_dir, "trans_num", "merch_lat", "merch_long", "is_fraud"))
 
 
 MERCHANT_POINTS_SQL = f"""
@@ -262,7 +265,7 @@ FROM {q.raw_lines('txn_train')}
 
 def merchant_density(spark: SparkSession, data_dir: str, cell: float = 0.5) -> DataFrame:
     """Lines and frauds per half-degree cell of merchant location."""
-    return ops.merchant_density(raw_train_lines(spark, data_dir), cell)
+    return ops.merchant_density(raw_train_lines(spark, data_dir, "merch_lat", "merch_long", "is_fraud"), cell)
 
 
 MERCHANT_DENSITY_SQL = f"""

@@ -44,6 +44,7 @@ def pca_features(spark: SparkSession, data_dir: str, k: int = N_COMPONENTS) -> D
     """Model features of both files reduced to k centred principal components."""
     vecs = _vectors(spark, data_dir)
     model = fx.fit_pca(vecs, "features", k)
+    model.save(spark, f"{new_work_dir(spark, 'pca')}/model")
     return vecs.select(*KEY, fx.project(F.col("features"), model).alias("components"),
                        "is_fraud")
 
@@ -54,6 +55,7 @@ def pca_features_train_fit(spark: SparkSession, data_dir: str,
     vecs = _vectors(spark, data_dir)
     split = sampling.train_val_test_split(vecs, SPLIT_SEED, KEY).checkpoint(eager=True)
     model = fx.fit_pca(split.where(F.col("split") == "train"), "features", k)
+    model.save(spark, f"{new_work_dir(spark, 'pca')}/model")
     return split.select(*KEY, "split", fx.project(F.col("features"), model).alias("components"),
                         "is_fraud")
 
@@ -132,6 +134,7 @@ def build_balanced_set(spark: SparkSession, data_dir: str, size: int = MAJORITY_
     balanced = (rebalance.smote(reduced, "features", "is_fraud", seed, id_col="_row_id")
                 .drop("_row_id").checkpoint(eager=True))
     scaler = fx.fit_scaler(balanced, "features")
+    scaler.save(spark, f"{folder}/scaler")
     scaled_train = balanced.select(F.lit("train").alias("role"), *KEY, "synthetic",
                                    fx.standardise(F.col("features"), scaler).alias("features"),
                                    "is_fraud")

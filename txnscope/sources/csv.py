@@ -10,19 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.sources.tables import RAW_SCHEMA
+from txnscope.sources.schema import RAW_SCHEMA
 
 
-def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_transactions_csv(spark: SparkSession, path: str,
+                          multi_line: bool = False) -> DataFrame:
     """A transaction CSV with a header, typed by the raw schema and bound by name.
 
     The unnamed leading line-number column of the published files is the
-    ``rownum`` column; a column missing from the file reads as null.
+    ``rownum`` column; a column missing from the file reads as null. Fields with
+    line breaks inside need ``multi_line``; a file is then one task.
     """
     # An unquoted empty field is null and a quoted one ("") the empty string, so
     # the reader's null marker is a character that never occurs in the files.
     text = (spark.read.option("header", True).option("escape", '"')
-            .option("multiLine", True).option("inferSchema", False)
+            .option("multiLine", multi_line).option("inferSchema", False)
             .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
     present = set(text.columns)
     # The published files leave the leading line-number header empty.

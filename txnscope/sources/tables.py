@@ -8,45 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Raw layout of a transaction file, as delivered. Times and birth dates stay text
-# here; parsing and validation happen in the jobs so that bad text can be set aside.
-RAW_SCHEMA = T.StructType([
-    T.StructField("rownum", T.LongType()),
-    T.StructField("trans_date_trans_time", T.StringType()),
-    T.StructField("cc_num", T.LongType()),
-    T.StructField("merchant", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("amt", T.DoubleType()),
-    T.StructField("first", T.StringType()),
-    T.StructField("last", T.StringType()),
-    T.StructField("gender", T.StringType()),
-    T.StructField("street", T.StringType()),
-    T.StructField("city", T.StringType()),
-    T.StructField("state", T.StringType()),
-    T.StructField("zip", T.IntegerType()),
-    T.StructField("lat", T.DoubleType()),
-    T.StructField("long", T.DoubleType()),
-    T.StructField("city_pop", T.LongType()),
-    T.StructField("job", T.StringType()),
-    T.StructField("dob", T.StringType()),
-    T.StructField("trans_num", T.StringType()),
-    T.StructField("unix_time", T.LongType()),
-    T.StructField("merch_lat", T.DoubleType()),
-    T.StructField("merch_long", T.DoubleType()),
-    T.StructField("is_fraud", T.IntegerType()),
-])
-RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("state", T.StringType()),
-    T.StructField("state_name", T.StringType()),
-    T.StructField("outline", T.ArrayType(T.StructType([
-        T.StructField("lon", T.DoubleType()),
-        T.StructField("lat", T.DoubleType())]))),
-    T.StructField("srid", T.IntegerType()),
-])
+
+from txnscope.sources.csv import read_transactions_csv
+from txnscope.sources.schema import RAW_COLUMNS, RAW_SCHEMA, STATE_SCHEMA
 
 # The two files of a delivery and the source tag each row carries.
 TRAIN, TEST = "train", "test"
@@ -57,14 +21,26 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, in whatever store Spark reads it from."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """One raw transaction file (Parquet) with the declared schema, bound by name."""
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
 def read_file(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """The raw file of one source ('train' or 'test') from a data folder."""
-    return read_raw(spark, table_path(data_dir, FILE_TABLES[source]))
+    """The raw file of one source ('train' or 'test') from a data folder.
+
+    A folder holds it as Parquet or, as the files are published, as CSV.
+    """
+    path = table_path(data_dir, FILE_TABLES[source])
+    if exists(spark, path):
+        return read_raw(spark, path)
+    return read_transactions_csv(spark, path.removesuffix(".parquet") + ".csv")
 
 
 def read_both(spark: SparkSession, data_dir: str) -> DataFrame:
