@@ -31,7 +31,7 @@ UNSURE = regex.compile(r" (?:\s|(?<=\s ))")
 # batches; all three bound memory.
 PIECE_CHARS = 1_000_000
 MERGE_BATCH = 200_000
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def byte_characters() -> dict[str, int]:

@@ -154,7 +154,7 @@ def link_distinct(distinct: DataFrame, least: float) -> DataFrame:
     reach = np.sqrt(2 - 2 * least)
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches:
+        for frame in (whole[i:i + BLOCK] for whole in batches for i in range(0, len(whole), BLOCK)):
             units = unit_rows(frame.vector, size)
             row, label = index.value.probed(units, reach)
             yield frame.iloc[row].assign(list=label, own=nearest(units, index.value.centres)[row] == label)
