@@ -28,12 +28,12 @@ def text_key(text: str | Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def array_sum(df: DataFrame, partial, size: int) -> np.ndarray:
+def array_sum(df: DataFrame, partial, size: int, kind: type = np.float64) -> np.ndarray:
     """The sum over all partitions of the arrays that ``partial`` makes.
 
     ``partial`` maps a task's pandas batches to frames with one binary column ``part``
-    of ``size`` doubles. Executors add the arrays up in a tree, so the driver gets few,
+    of ``size`` numbers of a ``kind``. Executors add the arrays up in a tree, so the driver gets few,
     and their size does not grow with the data.
     """
-    parts = df.mapInPandas(partial, "part binary").rdd.map(lambda row: np.frombuffer(row.part))
-    return parts.treeAggregate(np.zeros(size), lambda a, b: a + b, lambda a, b: a + b)
+    parts = df.mapInPandas(partial, "part binary").rdd.map(lambda row: np.frombuffer(row.part, kind))
+    return parts.treeAggregate(np.zeros(size, kind), lambda a, b: a + b, lambda a, b: a + b)
