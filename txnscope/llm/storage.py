@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from math import isqrt
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -32,8 +33,12 @@ def array_sum(df: DataFrame, partial, size: int, kind: type = np.float64) -> np.
     """The sum over all partitions of the arrays that ``partial`` makes.
 
     ``partial`` maps a task's pandas batches to frames with one binary column ``part``
-    of ``size`` numbers of a ``kind``. Executors add the arrays up in a tree, so the driver gets few,
-    and their size does not grow with the data.
+    of ``size`` numbers of a ``kind``. Executors add the arrays up in two steps, so the
+    driver gets a single one, however many tasks there are.
     """
     parts = df.mapInPandas(partial, "part binary").rdd.map(lambda row: np.frombuffer(row.part, kind))
-    return parts.treeAggregate(np.zeros(size, kind), lambda a, b: a + b, lambda a, b: a + b)
+    for groups in (max(1, isqrt(parts.getNumPartitions())), 1):
+        keyed = parts.mapPartitionsWithIndex(
+            lambda at, arrays, groups=groups: ((at % groups, array) for array in arrays))
+        parts = keyed.reduceByKey(np.add, groups).values()
+    return sum(parts.collect(), np.zeros(size, kind))
