@@ -33,7 +33,8 @@ BLOCKS = set("""address article aside blockquote body center dd details dialog d
     nav ol option p pre section summary table tbody td tfoot th thead tr ul""".split())
 CONTAINERS = set("html body main article section div td center".split())
 SCOPES = CONTAINERS | {"ul", "ol", "table"}
-# Elements that never hold an article's text, and words in class, id or role that say so.
+# Elements that never hold an article's text, and words in class, id or role that say so,
+# unless the scores show that the element holds the article all the same.
 OTHER_TAGS = set("nav footer aside form head button select menu dialog object canvas".split())
 OTHER_WORDS = set("""ad ads advert adverts advertisement sponsor sponsored promo banner cookie
     cookies consent notice popup modal newsletter subscribe subscription menu nav navbar
@@ -42,6 +43,9 @@ OTHER_WORDS = set("""ad ads advert adverts advertisement sponsor sponsored promo
 # An article may have a header with its title; a page's header is none of its text.
 HEADER_WORDS = {"header", "masthead"}
 DESCEND_SHARE = 0.8
+# The share of the scored text that an element must hold for its names not to count: one
+# that is called just "sidebar", and one whose name has the word in it, as "has-sidebar".
+WRAPPER_SHARES = {"called": 0.8, "named": 0.5}
 
 
 @dataclass(eq=False)
@@ -51,28 +55,33 @@ class Element:
     path: int  # the same for all elements under the same tags
     other: bool
     in_article: bool
+    label: str  # a key of WRAPPER_SHARES, or empty
     votes: float = 0.0
     children: list[Element] = field(default_factory=list)
 
 
-def attribute_words(attributes: str) -> set[str]:
-    words = set()
+def attribute_names(attributes: str) -> set[str]:
+    """The classes, id and role of an element, and "hidden" for one that is not shown."""
+    names = set()
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            words.add("hidden")
+            names.add("hidden")
         elif name in ("class", "id", "role"):
-            words.update(re.split(r"[^a-z]+", value))
-    return words
+            names.update(value.split())
+    return names
 
 
 def opened(tag: str, attributes: str, parent: Element, paths: dict) -> Element:
-    words = attribute_words(attributes) if attributes.strip() else set()
+    names = attribute_names(attributes) if attributes.strip() else set()
+    words = {word for name in names for word in re.split(r"[^a-z]+", name)}
     header = tag == "header" or bool(words & HEADER_WORDS)
-    other = (parent.other or tag in OTHER_TAGS or header and not parent.in_article
-             or tag not in ("html", "body", "article", "main") and bool(words & OTHER_WORDS))
+    other = parent.other or tag in OTHER_TAGS or header and not parent.in_article
+    label = ""
+    if tag not in ("html", "body", "article", "main"):
+        label = "called" if names & OTHER_WORDS else "named" if words & OTHER_WORDS - {"hidden"} else ""
     path = paths.setdefault((parent.path, tag), len(paths) + 1)
-    element = Element(tag, parent, path, other, parent.in_article or tag == "article")
+    element = Element(tag, parent, path, other, parent.in_article or tag == "article", label)
     parent.children.append(element)
     return element
 
@@ -89,7 +98,7 @@ def closed(element: Element, tag: str) -> Element:
 
 def text_nodes(html: str) -> tuple[Element, list[tuple[Element, int, str]]]:
     """(root, text nodes in page order as their element, number of their block, text)."""
-    root = Element("", None, 0, False, False)
+    root = Element("", None, 0, False, False, "")
     nodes, here, block, at, paths = [], root, 0, 0, {}
     last = html.rfind(">")
     while at < len(html):
@@ -153,14 +162,48 @@ def descendants(element: Element) -> list[Element]:
     return found
 
 
-def content_root(root: Element, nodes: list[tuple[Element, int, str]]) -> Element:
-    """The innermost container that holds most of the score of the nodes above the threshold."""
+def count_votes(root: Element, nodes: list[tuple[Element, int, str]]) -> None:
+    """Gives every element the score of the nodes in it that are above the threshold."""
     scores = path_scores(nodes)
     votes = np.where(scores >= scores.std(), scores, 0.0)
+    every = descendants(root)
+    for element in (root, *every):
+        element.votes = 0.0
     for (element, _, text), vote in zip(nodes, votes):
         element.votes += vote * len(text)
-    for element in reversed(descendants(root)):
+    for element in reversed(every):
         element.parent.votes += element.votes
+
+
+def without_others(root: Element, nodes: list[tuple[Element, int, str]]) -> list[tuple[Element, int, str]]:
+    """The nodes outside of elements that are something else by tag, or by name and score.
+
+    A page with a single ``article`` says itself where its text is, however short; names
+    then count for everything around it.
+    """
+    every, labelled = descendants(root), set()
+    for element in every:
+        if element.label or element.parent in labelled:
+            labelled.add(element)
+    articles = [element for element in every if element.tag == "article" and not element.other
+                and not element.parent.in_article and element not in labelled]
+    if len(articles) == 1:
+        for element in every:
+            element.other |= element.parent.other or bool(element.label) and not element.in_article
+    nodes = [node for node in nodes if not node[0].other]
+    for label, share in WRAPPER_SHARES.items():
+        if nodes and any(element.label == label and not element.other for element in every):
+            count_votes(root, nodes)
+            for element in every:
+                small = element.votes <= share * root.votes
+                element.other |= element.parent.other or element.label == label and small
+            nodes = [node for node in nodes if not node[0].other]
+    return nodes
+
+
+def content_root(root: Element, nodes: list[tuple[Element, int, str]]) -> Element:
+    """The innermost container that holds most of the score of the nodes above the threshold."""
+    count_votes(root, nodes)
     here = found = root
     while here.children:
         largest = max(here.children, key=lambda child: child.votes)
@@ -177,7 +220,7 @@ def content_root(root: Element, nodes: list[tuple[Element, int, str]]) -> Elemen
 def extract(html: str) -> str:
     """The article's blocks in page order, one line each; empty if there are none."""
     root, every = text_nodes(html)
-    nodes = [node for node in every if not node[0].other]
+    nodes = without_others(root, every)
     if not nodes:
         return ""
     content = content_root(root, nodes)
