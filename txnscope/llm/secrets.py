@@ -23,17 +23,18 @@ CERTAIN = [
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 ]
-# Parts that only count together, each with the value as group 1.
+# Parts that only count together, each with the value as group 1. Names may follow a prefix,
+# as in DB_USER.
 WEAK = [
-    ("identifier", re.compile(r"\b(?:user(?:name)?|login|account|client_id|access_key_id)[\"']?"
+    ("identifier", re.compile(r"(?<![^\W_])(?:user(?:name)?|login|account|client_id|access_key_id)[\"']?"
                               r"\x20?[:=]\x20?[\"']?([\w.@+-]{3,64})", re.IGNORECASE | re.ASCII)),
-    ("secret", re.compile(r"\b(?:pass|pwd|pw|credential|private_key|client_key|access_key)[\"']?"
+    ("secret", re.compile(r"(?<![^\W_])(?:pass|pwd|pw|credential|private_key|client_key|access_key)[\"']?"
                           r"\x20?[:=]\x20?[\"']?([^\s\"',;]{4,256})", re.IGNORECASE | re.ASCII)),
-    ("secret", re.compile(r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]{0,40}[0-9])(?=[a-z0-9+/]{0,40}[A-Z])"
+    ("secret", re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]{0,40}[0-9])(?=[a-z0-9+/]{0,40}[A-Z])"
                           r"(?=[A-Z0-9+/]{0,40}[a-z])([A-Za-z0-9+/]{40})(?![A-Za-z0-9+/_-])")),
     ("endpoint", re.compile(r"\b((?:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)"
                             r"://[^\s\"'<>]{4,2000})", re.ASCII)),
-    ("endpoint", re.compile(r"\b(?:host|hostname|endpoint|server)[\"']?\x20?[:=]\x20?[\"']?"
+    ("endpoint", re.compile(r"(?<![^\W_])(?:host|hostname|endpoint|server)[\"']?\x20?[:=]\x20?[\"']?"
                             r"([A-Za-z0-9.-]{4,253}(?::\d{2,5})?)", re.IGNORECASE | re.ASCII)),
 ]
 SCOPE_END = re.compile(r"\n[\x20\t\r]*\n")
