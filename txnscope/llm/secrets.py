@@ -23,19 +23,22 @@ CERTAIN = [
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 ]
-# Parts that only count together, each with the value as group 1. Names may follow a prefix,
-# as in DB_USER.
+# Parts that only count together. The value is the last group that matched, up to its end: the
+# closing quote of a quoted secret, or else the first character that cannot belong to it. Names
+# may follow a prefix, as in DB_USER.
+NAMED = r"(?<![^\W_])(?:{})[\"']?\x20?[:=]\x20?"
 WEAK = [
-    ("identifier", re.compile(r"(?<![^\W_])(?:user(?:name)?|login|account|client_id|access_key_id)[\"']?"
-                              r"\x20?[:=]\x20?[\"']?([\w.@+-]{3,64})", re.IGNORECASE | re.ASCII)),
-    ("secret", re.compile(r"(?<![^\W_])(?:pass|pwd|pw|credential|private_key|client_key|access_key)[\"']?"
-                          r"\x20?[:=]\x20?[\"']?([^\s\"',;]{4,256})", re.IGNORECASE | re.ASCII)),
+    ("identifier", re.compile(NAMED.format("user(?:name)?|login|account|client_id|access_key_id")
+                              + r"[\"']?([\w.@+-]{3,})", re.IGNORECASE | re.ASCII)),
+    ("secret", re.compile(NAMED.format("pass|pwd|pw|credential|private_key|client_key|access_key")
+                          + r"""(?:"([^"\n]{4,})"|'([^'\n]{4,})'|["']?([^\s"',;]{4,}))""",
+                          re.IGNORECASE | re.ASCII)),
     ("secret", re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]{0,40}[0-9])(?=[a-z0-9+/]{0,40}[A-Z])"
                           r"(?=[A-Z0-9+/]{0,40}[a-z])([A-Za-z0-9+/]{40})(?![A-Za-z0-9+/_-])")),
     ("endpoint", re.compile(r"\b((?:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)"
-                            r"://[^\s\"'<>]{4,2000})", re.ASCII)),
-    ("endpoint", re.compile(r"(?<![^\W_])(?:host|hostname|endpoint|server)[\"']?\x20?[:=]\x20?[\"']?"
-                            r"([A-Za-z0-9.-]{4,253}(?::\d{2,5})?)", re.IGNORECASE | re.ASCII)),
+                            r"://[^\s\"'<>]{4,})", re.ASCII)),
+    ("endpoint", re.compile(NAMED.format("host|hostname|endpoint|server")
+                            + r"[\"']?([A-Za-z0-9.-]{4,}(?::\d{2,5})?)", re.IGNORECASE | re.ASCII)),
 ]
 SCOPE_END = re.compile(r"\n[\x20\t\r]*\n")
 KINDS = ["assign", "access", "hex", "identifier", "secret", "endpoint"]
@@ -53,7 +56,7 @@ def certain_spans(text: str) -> list[Span]:
 
 
 def weak_spans(text: str) -> list[Span]:
-    return [(m.start(1), m.end(1), kind) for kind, pattern in WEAK for m in pattern.finditer(text)]
+    return [(*m.span(m.lastindex), kind) for kind, pattern in WEAK for m in pattern.finditer(text)]
 
 
 def linked_spans(text: str, certain: list[Span], weak: list[Span], reach: int) -> list[Span]:
@@ -64,24 +67,24 @@ def linked_spans(text: str, certain: list[Span], weak: list[Span], reach: int) -
     part looks up its nearest complements in sorted positions, so many parts in one text
     cost no pairs.
     """
-    parts = {"identifier": [], "secret": []}
-    for start, end, kind in sorted(certain + weak):
-        if (role := ROLE.get(kind, kind)) in parts:
-            parts[role].append((start, end))
-    if not parts["identifier"] or not parts["secret"]:
+    starts, ends = {"identifier": [], "secret": []}, {"identifier": [], "secret": []}
+    for start, end, kind in certain + weak:
+        if (role := ROLE.get(kind, kind)) in starts:
+            starts[role].append(start)
+            ends[role].append(end)
+    if not starts["identifier"] or not starts["secret"]:
         return []
+    for places in (*starts.values(), *ends.values()):
+        places.sort()
     cuts = [m.start() for m in SCOPE_END.finditer(text)]
 
     def near(role: str, start: int, end: int) -> bool:
         scope = bisect_right(cuts, start)
-        low = max(start - reach, cuts[scope - 1] if scope else 0)
+        low = max(start - reach - 1, cuts[scope - 1] if scope else 0)
         high = min(end + reach, cuts[scope] if scope < len(cuts) else len(text))
-        at = bisect_left(parts[role], (low, 0))
-        while at < len(parts[role]) and parts[role][at][0] < high:
-            if parts[role][at][1] <= start or parts[role][at][0] >= end:
-                return True
-            at += 1  # only parts that overlap this one get here
-        return False
+        before, behind = bisect_right(ends[role], low), bisect_left(starts[role], end)
+        return (before < len(ends[role]) and ends[role][before] <= start
+                or behind < len(starts[role]) and starts[role][behind] < high)
 
     needs = {"identifier": ["secret"], "secret": ["identifier"],
              "endpoint": ["identifier", "secret"]}
