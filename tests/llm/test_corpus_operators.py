@@ -93,6 +93,22 @@ def test_leaks_are_found_and_clean_texts_are_not(spark, corpus):
     assert benchmark_leaks.drop_leaks(docs.limit(0), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_with_a_changed_word_and_items_without_their_end(spark, corpus):
+    rng = random.Random(12)
+    items = [made_up_text(rng, n) for n in (6, 9, 12, 16, 40)]
+    lines = []
+    for item in items[:4]:
+        words = item.split()
+        words[len(words) // 2] = "other"
+        lines.append(f"{made_up_text(rng, 50)} {' '.join(words)} {made_up_text(rng, 30)}")
+    lines.append(f"{made_up_text(rng, 50)} {' '.join(items[4].split()[:34])} {made_up_text(rng, 30)}")
+    leaky = spark.createDataFrame([(1000 + i, t, None, None, 0, 0, 0) for i, t in enumerate(lines)], DOCS)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = corpus.union(leaky)
+    leaks = docs.select("doc_id", F.inline(benchmark_leaks.found_leaks(docs, benchmark))).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(1000 + i, i) for i in range(5)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(60, 32))
