@@ -128,6 +128,17 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(2001, 2007))
 
 
+def test_lists_of_all_neighbours_are_probed_where_vectors_differ_in_few_directions():
+    rng = np.random.default_rng(8)
+    rows = rng.normal(size=(1500, 256)) * np.where(np.arange(256) < 3, 1, 0.005)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    index = vector_links.VectorIndex.fit(rows, 20)
+    probed = np.zeros((1500, 20), dtype=bool)
+    probed[index.probed(rows, np.sqrt(0.2))] = True
+    query, neighbour = np.nonzero(rows @ rows.T >= 0.9)
+    assert probed[query, vector_links.nearest(rows, index.centres)[neighbour]].all()
+
+
 def targets_by_steps(sizes: dict, weights=(3, 1, 2)) -> dict:
     """Share the budget by weight, cap, and share the excess again until nothing is above."""
     names = sorted((k for k in sizes if k is not None)) + [None] * (None in sizes)

@@ -25,7 +25,6 @@ MOST_LISTS = 2048
 PARTS = 8           # subspaces
 CODES = 256         # per subspace
 BLOCK = 1024        # vectors of a list that one row of the join holds
-SPREAD = 4.0        # how far around a query lists are probed, in standard deviations
 
 
 def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -80,16 +79,14 @@ class VectorIndex:
         """(row, list) wherever a neighbour within ``reach`` may lie.
 
         A neighbour is in another list only if it lies across the plane between the two
-        centres. Its offset along the plane's normal has a standard deviation of reach /
-        sqrt(dimensions); lists behind planes further off than ``SPREAD`` of those are left out.
+        centres, so lists behind planes further off than ``reach`` are left out.
         """
         squares = (self.centres ** 2).sum(axis=1)
         scores = squares / 2 - rows @ self.centres.T
         own = scores.argmin(axis=1)
         gaps = np.sqrt(np.maximum(squares[:, None] + squares - 2 * self.centres @ self.centres.T, 0))
         ahead = scores - scores[np.arange(len(rows)), own][:, None]
-        margin = reach * min(1.0, SPREAD / np.sqrt(rows.shape[1]))
-        return np.nonzero(ahead <= margin * gaps[own] + 1e-9)
+        return np.nonzero(ahead <= reach * gaps[own] + 1e-9)
 
 
 def unit_rows(vectors: pd.Series, size: int) -> np.ndarray:
