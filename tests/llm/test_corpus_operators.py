@@ -109,34 +109,63 @@ def test_short_items_with_a_changed_word_and_items_without_their_end(spark, corp
     assert {(r.doc_id, r.item_id) for r in leaks} == {(1000 + i, i) for i in range(5)}
 
 
-def test_vector_links_equal_brute_force(spark):
+@pytest.mark.parametrize("spreads, recall", [(vector_links.SPREADS, 0.99), (float("inf"), 1)])
+def test_vector_links_equal_brute_force(spark, monkeypatch, spreads, recall):
+    monkeypatch.setattr(vector_links, "BLOCK", 20)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(60, 32))
     points = [centres[i % 60] + rng.normal(size=32) * (0.1, 0.33, 1)[i % 3] for i in range(1500)]
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)]
     rows += [(2000, rows[0][1]), (2001, None), (2002, [0.0] * 32), (2003, [float("nan")] * 32),
              (2004, []), (2005, [1.0, None]), (2006, rows[0][1][:31])]
-    found = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    found = vector_links.link_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>"), spreads=spreads)
     found = {r.vec_id: r for r in found.collect()}
     units = np.array([v for i, v in rows if i <= 2000], dtype=np.float32).astype(float)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
     true = linked.sum(axis=1) - 1
     got = np.array([found[i].n_links for i, _ in rows if i <= 2000])
-    assert (got <= true).all() and got.sum() >= 0.99 * true.sum()
+    assert (got <= true).all() and got.sum() >= recall * true.sum()
     assert found[2000].component_id == 0 and not found[2000].kept
     assert all(found[i].n_links == 0 and found[i].kept for i in range(2001, 2007))
+    if recall == 1:
+        reached = np.arange(len(linked))
+        for _ in range(60):
+            reached = np.where(linked, reached, len(linked)).min(axis=1)
+        ids = np.array([i for i, _ in rows if i <= 2000])
+        assert [found[i].component_id for i in ids] == ids[reached].tolist()
 
 
-def test_lists_of_all_neighbours_are_probed_where_vectors_differ_in_few_directions():
+def test_no_links_in_an_empty_table(spark):
+    nothing = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert vector_links.link_vectors(nothing).count() == 0
+
+
+@pytest.mark.parametrize("strong", [64, 6])
+def test_neighbours_lie_in_the_lists_that_vectors_visit(strong):
+    """Neighbours at a cosine of exactly 0.9, of vectors that differ in all or few directions."""
     rng = np.random.default_rng(8)
-    rows = rng.normal(size=(1500, 256)) * np.where(np.arange(256) < 3, 1, 0.005)
+    scale = np.where(np.arange(64) < strong, 1, 0.2)
+    rows = rng.normal(size=(20_000, 64)) * scale
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-    index = vector_links.VectorIndex.fit(rows, 20)
-    probed = np.zeros((1500, 20), dtype=bool)
-    probed[index.probed(rows, np.sqrt(0.2))] = True
-    query, neighbour = np.nonzero(rows @ rows.T >= 0.9)
-    assert probed[query, vector_links.nearest(rows, index.centres)[neighbour]].all()
+    aside = rng.normal(size=rows.shape) * scale
+    aside -= (aside * rows).sum(axis=1, keepdims=True) * rows
+    others = 0.9 * rows + np.sqrt(0.19) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    index = vector_links.VectorIndex.fit(rows, 141)
+    lists = [vector_links.nearest(side, index.centres) for side in (rows, others)]
+
+    def share_met(spreads: float) -> tuple[float, float]:
+        met, visits = lists[0] == lists[1], 0
+        for side, own, other in ((rows, *lists), (others, *lists[::-1])):
+            visited = np.zeros((len(rows), 141), dtype=bool)
+            visited[index.visited(side, own, np.sqrt(0.2), spreads)] = True
+            met, visits = met | visited[np.arange(len(rows)), other], visits + visited.sum()
+        return met.mean(), visits / 2 / len(rows)
+
+    recall, visits = share_met(vector_links.SPREADS)
+    assert recall >= 0.98 and visits < 30
+    assert share_met(float("inf"))[0] == 1
 
 
 def targets_by_steps(sizes: dict, weights=(3, 1, 2)) -> dict:
