@@ -144,7 +144,9 @@ def local_links(hits: np.ndarray, left: pd.DataFrame, right: pd.DataFrame) -> pd
     blocks have no vector in common, or are the same.
     """
     i, j = np.nonzero(hits)
-    of_left, of_right = np.arange(len(left)), np.full(len(right), len(left))
+    # Within one block a vector is on both sides, under the same number.
+    of_left = np.arange(len(left))
+    of_right = of_left.copy() if left is right else np.full(len(right), len(left))
     while True:
         before = of_left.copy()
         np.minimum.at(of_right, j, of_left[i])
