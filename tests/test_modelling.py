@@ -185,12 +185,14 @@ def test_network_learns(spark, small_dir):
 
 
 def test_tree_jobs(spark, small_dir):
-    bal = m.build_balanced_set(spark, small_dir)
-    model = models.fit_tree(bal.rows.where("role = 'train'"), "features", "is_fraud", 42)
-    imp = model.featureImportances.toArray()
-    assert len(imp) == 20 and abs(imp.sum() - 1) < 1e-9 and (imp >= 0).all()
-    preds = models.tree_predictions(model, bal.rows.where("role = 'test'"), "features")
-    assert set(r.prediction for r in preds.select("prediction").distinct().collect()) <= {0, 1}
+    importance = m.tree_feature_importance(spark, small_dir).collect()
+    values = np.array([r.importance for r in importance])
+    assert [r.component for r in importance] == list(range(1, 21))
+    assert abs(values.sum() - 1) < 1e-9 and (values >= 0).all()
+    preds = m.tree_predict(spark, small_dir).collect()
+    assert set(r.prediction for r in preds) <= {0, 1}
+    size = m.tree_fit(spark, small_dir).first()
+    assert size.num_nodes % 2 == 1 and size.depth >= 1 and size.num_features == 20
 
 
 def test_confusion_cells_sum_to_test_rows(spark, small_dir):

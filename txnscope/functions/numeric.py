@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +41,15 @@ def seeded_uniform(salt: str, *cols: Column | str) -> Column:
     """A uniform number in [0, 1) drawn from the seeded hash."""
     return ((seeded_hash(salt, *cols).bitwiseAND(F.lit(_MANTISSA))).cast("double")
             / F.lit(float(1 << 53)))
+
+
+def in_equal_blocks(x: np.ndarray, run: Callable[[np.ndarray], np.ndarray],
+                    height: int = 512) -> np.ndarray:
+    """``run`` over blocks of exactly ``height`` rows, the last one filled up with zeros.
+
+    Matrix products round differently for different heights. With a fixed one, the result of
+    a row is the same to the last bit whatever rows come with it.
+    """
+    whole = np.zeros((-(-len(x) // height) * height, x.shape[1]))
+    whole[:len(x)] = x
+    return np.concatenate([run(whole[at:at + height]) for at in range(0, len(whole), height)])[:len(x)]

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from txnscope.functions.numeric import in_equal_blocks
+
 
 def array_width(df: DataFrame, col: str) -> int:
     """Length of an array column, read from one row (all rows have the same length)."""
@@ -139,7 +141,7 @@ def project(col: Column, model: PcaModel) -> Column:
         present = np.flatnonzero(arrays.notna().to_numpy())
         if len(present):
             x = np.vstack(arrays.iloc[present].to_numpy()).astype(float) - centre
-            for pos, row in zip(present, x @ comps.T):
+            for pos, row in zip(present, in_equal_blocks(x, lambda block: block @ comps.T)):
                 out[pos] = row
         return pd.Series(out, index=arrays.index, dtype=object)
 

@@ -1,6 +1,6 @@
-"""Fraud classifiers: a Gini decision tree (MLlib) and a dense network trained in Spark.
+"""A dense network that scores fraud, trained in Spark.
 
-The network has the published layout: 20 inputs, dense layers of 256 relu,
+It has the published layout: 20 inputs, dense layers of 256 relu,
 256 sigmoid, 128 sigmoid, 128 relu and 64 relu units, and one sigmoid output,
 trained on binary cross-entropy with RMSprop in mini-batches of 32. MLlib's
 perceptron offers neither mixed activations nor RMSprop, so training is
@@ -16,44 +16,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from txnscope.functions.numeric import in_equal_blocks
 from txnscope.session import new_work_dir
 
-# --- decision tree -------------------------------------------------------------
-
-# MLlib's deepest tree; the published model has no depth limit.
-TREE_MAX_DEPTH = 30
-TREE_MAX_BINS = 256
-
-
-def fit_tree(train: DataFrame, features: str, label: str, seed: int = 42):
-    """A Gini tree grown until leaves are pure or unsplittable, up to MLlib's depth cap."""
-    data = train.select(array_to_vector(features).alias("features"),
-                        F.col(label).cast("double").alias("label"))
-    tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", impurity="gini",
-                                  maxDepth=TREE_MAX_DEPTH, maxBins=TREE_MAX_BINS,
-                                  minInstancesPerNode=1, minInfoGain=0.0, seed=seed,
-                                  cacheNodeIds=True, checkpointInterval=10)
-    return tree.fit(data)
-
-
-def tree_predictions(model, df: DataFrame, features: str) -> DataFrame:
-    """Adds ``prediction`` (0/1) and ``probability`` of fraud to each row."""
-    out = model.setFeaturesCol("_vec").setPredictionCol("_pred") \
-        .setProbabilityCol("_prob").setRawPredictionCol("_raw") \
-        .transform(df.withColumn("_vec", array_to_vector(features)))
-    return (out.withColumn("prediction", F.col("_pred").cast("int"))
-            .withColumn("tree_probability", vector_to_array("_prob")[1])
-            .drop("_vec", "_pred", "_prob", "_raw"))
-
-
-# --- dense network -------------------------------------------------------------
-
 LAYERS = [(256, "relu"), (256, "sigmoid"), (128, "sigmoid"), (128, "relu"), (64, "relu"),
           (1, "sigmoid")]
 LEARNING_RATE, RHO, EPSILON = 0.001, 0.9, 1e-7
@@ -88,6 +56,16 @@ class Network:
             pos += w.size
         return Network(out)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame(
+            [(i, w.ravel().tolist(), list(w.shape)) for i, w in enumerate(self.weights)],
+            "part int, values array<double>, shape array<int>").write.parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> Network:
+        parts = spark.read.parquet(path).orderBy("part").collect()
+        return Network([np.array(p["values"]).reshape(p["shape"]) for p in parts])
+
 
 def _act(z: np.ndarray, kind: str) -> np.ndarray:
     if kind == "relu":
@@ -186,23 +164,27 @@ def fit_network(train: DataFrame, features: str, label: str, epochs: int = 4,
     return net, spark.createDataFrame(history, "epoch int, loss double, accuracy double")
 
 
+def fraud_probability(net: Network, features: str) -> Column:
+    """The network's fraud probability for an array column; null where that is null.
+
+    It does not depend on which other rows are scored along with a row.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(net.weights)
+
+    @F.pandas_udf("double")
+    def probability(vectors: pd.Series) -> pd.Series:
+        out = np.full(len(vectors), None, dtype=object)
+        present = np.flatnonzero(vectors.notna().to_numpy())
+        if len(present):
+            x = np.stack(vectors.iloc[present].to_numpy()).astype(float)
+            out[present] = in_equal_blocks(x, lambda block: probabilities(shared.value, block))
+        return pd.Series(out, dtype=object)
+
+    return probability(features)
+
+
 def network_scores(net: Network, df: DataFrame, features: str) -> DataFrame:
     """Adds the fraud ``probability`` and ``prediction`` (probability >= 0.5; NaN gives 0)."""
-    spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(net.weights)
-    cols = df.columns
-
-    def run(batches):
-        for pdf in batches:
-            if len(pdf):
-                x = np.stack(pdf[features].to_numpy()).astype(float)
-                pdf = pdf.assign(probability=probabilities(list(bc.value), x))
-            else:
-                pdf = pdf.assign(probability=pd.Series(dtype=float))
-            yield pdf
-
-    schema = T.StructType([*df.schema.fields, T.StructField("probability", T.DoubleType())])
-    scored = df.mapInPandas(run, schema)
-    return scored.withColumn(
-        "prediction", F.when(~F.isnan("probability") & (F.col("probability") >= 0.5), 1)
-        .otherwise(0)).select(*cols, "probability", "prediction")
+    scored = df.withColumn("probability", fraud_probability(net, features))
+    flagged = ~F.isnan("probability") & (F.col("probability") >= 0.5)
+    return scored.withColumn("prediction", F.when(F.col("probability").isNotNull(), flagged.cast("int")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from txnscope.functions.parsing import hour_of, month_of, weekday_of
 from txnscope.operators import features as fx
-from txnscope.operators import models, rebalance, rules, sampling
+from txnscope.operators import models, rebalance, rules, sampling, trees
 from txnscope.plans import preparation as prep
 from txnscope.session import new_work_dir
 
@@ -85,6 +85,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features standardised with the train file's mean and population deviation."""
     vecs = _vectors(spark, data_dir)
     model = fx.fit_scaler(vecs.where(F.col("source") == "train"), "features")
+    model.save(spark, f"{new_work_dir(spark, 'scaler')}/model")
     return vecs.select(*KEY, fx.standardise(F.col("features"), model).alias("scaled"),
                        "is_fraud")
 
@@ -110,9 +111,29 @@ class BalancedSet:
     folder: str
 
 
+def rebalanced(train: DataFrame, folder: str, size: int = MAJORITY_SIZE,
+               seed: int = SPLIT_SEED) -> tuple[DataFrame, fx.ScalerModel]:
+    """Undersampled and SMOTE-filled rows of the train components, and their saved scaler."""
+    reduced = sampling.undersample_majority(train, size, seed, KEY)
+    # SMOTE reads its input several times (class sizes, neighbours, copies,
+    # partners): the undersampled rows are written once.
+    reduced = reduced.withColumn(
+        "_row_id", F.col("line_no") * 2 + (F.col("source") == "test").cast("long")
+    ).checkpoint(eager=True)
+    balanced = (rebalance.smote(reduced, "features", "is_fraud", seed, id_col="_row_id")
+                .drop("_row_id").checkpoint(eager=True))
+    scaler = fx.fit_scaler(balanced, "features")
+    scaler.save(train.sparkSession, f"{folder}/scaler")
+    return balanced.withColumn("features", fx.standardise(F.col("features"), scaler)), scaler
+
+
 def build_balanced_set(spark: SparkSession, data_dir: str, size: int = MAJORITY_SIZE,
                        seed: int = SPLIT_SEED) -> BalancedSet:
-    """Components, split, undersampling, SMOTE and scaling; persisted to a work folder."""
+    """Components, split, undersampling, SMOTE and scaling; persisted to a work folder.
+
+    Besides the roles 'train' and 'test' it holds the split's validation part, prepared
+    like the test rows.
+    """
     folder = new_work_dir(spark, "balanced")
     vecs = _vectors(spark, data_dir)
     pca = fx.fit_pca(vecs, "features", N_COMPONENTS)
@@ -123,25 +144,14 @@ def build_balanced_set(spark: SparkSession, data_dir: str, size: int = MAJORITY_
              .select(*KEY, "split", fx.project(F.col("features"), pca).alias("features"),
                      "is_fraud")
              .checkpoint(eager=True))
-    train = split.where(F.col("split") == "train").drop("split")
-    test = split.where(F.col("split") == "test").drop("split")
-    reduced = sampling.undersample_majority(train, size, seed, KEY)
-    # SMOTE reads its input several times (class sizes, neighbours, copies,
-    # partners): the undersampled rows are written once.
-    reduced = reduced.withColumn(
-        "_row_id", F.col("line_no") * 2 + (F.col("source") == "test").cast("long")
-    ).checkpoint(eager=True)
-    balanced = (rebalance.smote(reduced, "features", "is_fraud", seed, id_col="_row_id")
-                .drop("_row_id").checkpoint(eager=True))
-    scaler = fx.fit_scaler(balanced, "features")
-    scaler.save(spark, f"{folder}/scaler")
-    scaled_train = balanced.select(F.lit("train").alias("role"), *KEY, "synthetic",
-                                   fx.standardise(F.col("features"), scaler).alias("features"),
+    balanced, scaler = rebalanced(split.where(F.col("split") == "train").drop("split"), folder,
+                                  size, seed)
+    scaled_train = balanced.select(F.lit("train").alias("role"), *KEY, "synthetic", "features",
                                    "is_fraud")
-    scaled_test = test.select(F.lit("test").alias("role"), *KEY, F.lit(False).alias("synthetic"),
-                              fx.standardise(F.col("features"), scaler).alias("features"),
-                              "is_fraud")
-    scaled_train.unionByName(scaled_test).write.mode("overwrite").partitionBy("role") \
+    held_out = split.where(F.col("split") != "train").select(
+        F.col("split").alias("role"), *KEY, F.lit(False).alias("synthetic"),
+        fx.standardise(F.col("features"), scaler).alias("features"), "is_fraud")
+    scaled_train.unionByName(held_out).write.mode("overwrite").partitionBy("role") \
         .parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows").select(
         "role", *KEY, "synthetic", "features", "is_fraud")
@@ -150,57 +160,50 @@ def build_balanced_set(spark: SparkSession, data_dir: str, size: int = MAJORITY_
 
 def balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled, rebalanced training rows (role 'train') and scaled test rows (role 'test')."""
-    return build_balanced_set(spark, data_dir).rows
+    return build_balanced_set(spark, data_dir).rows.where(F.col("role").isin("train", "test"))
 
 
 # --- decision tree ---------------------------------------------------------------
 
 
-def _tree(spark: SparkSession, data_dir: str):
+def _tree(spark: SparkSession, data_dir: str) -> tuple[BalancedSet, trees.FraudTree]:
     bal = build_balanced_set(spark, data_dir)
-    model = models.fit_tree(bal.rows.where(F.col("role") == "train"), "features", "is_fraud",
-                            TREE_SEED)
-    model.write().overwrite().save(f"{bal.folder}/tree")
-    return bal, model
+    return bal, trees.fit_tree(bal.rows.where(F.col("role") == "train"), "features", "is_fraud",
+                               f"{bal.folder}/tree", TREE_SEED)
 
 
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the tree and reports its size: nodes, depth, features and training rows."""
-    bal, model = _tree(spark, data_dir)
-    n = bal.rows.where(F.col("role") == "train").count()
-    return spark.createDataFrame(
-        [(int(model.numNodes), int(model.depth), int(model.numFeatures), int(n))],
-        "num_nodes int, depth int, num_features int, training_rows long")
+    _, tree = _tree(spark, data_dir)
+    nodes, depth = tree.size()
+    return spark.createDataFrame([(nodes, depth, tree.width, int(tree.top.rows[0]))],
+                                 "num_nodes long, depth int, num_features int, training_rows long")
 
 
-def _tree_test_predictions(bal: BalancedSet, model) -> DataFrame:
-    test = bal.rows.where(F.col("role") == "test")
-    return models.tree_predictions(model, test, "features")
+def _tree_test_predictions(bal: BalancedSet, tree: trees.FraudTree) -> DataFrame:
+    return tree.predictions(bal.rows.where(F.col("role") == "test"), "features")
 
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree's class for each test-split row."""
-    bal, model = _tree(spark, data_dir)
-    return _tree_test_predictions(bal, model).select(*KEY, "prediction", "is_fraud")
+    return _tree_test_predictions(*_tree(spark, data_dir)).select(*KEY, "prediction", "is_fraud")
 
 
-def _importances(spark: SparkSession, model) -> DataFrame:
-    imp = model.featureImportances.toArray()
-    return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(imp)],
+def _importances(spark: SparkSession, tree: trees.FraudTree) -> DataFrame:
+    return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(tree.importances())],
                                  "component int, importance double")
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised impurity decrease per principal component in the fitted tree."""
-    _, model = _tree(spark, data_dir)
-    return _importances(spark, model)
+    return _importances(spark, _tree(spark, data_dir)[1])
 
 
 def tree_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: the tree's confusion matrix on the held-out test split."""
-    bal, model = _tree(spark, data_dir)
-    _importances(spark, model).write.mode("overwrite").parquet(f"{bal.folder}/importances")
-    confusion = rules.crosstab(_tree_test_predictions(bal, model), "is_fraud", "prediction",
+    bal, tree = _tree(spark, data_dir)
+    _importances(spark, tree).write.mode("overwrite").parquet(f"{bal.folder}/importances")
+    confusion = rules.crosstab(_tree_test_predictions(bal, tree), "is_fraud", "prediction",
                                levels=[0, 1])
     confusion.write.mode("overwrite").parquet(f"{bal.folder}/tree_confusion")
     return spark.read.parquet(f"{bal.folder}/tree_confusion")
@@ -209,35 +212,33 @@ def tree_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- dense network -----------------------------------------------------------------
 
 
-def _network(spark: SparkSession, data_dir: str, seed: int = 0):
+def fit_network(spark: SparkSession, data_dir: str, seed: int = 0):
+    """The balanced set, the network trained on it (and saved beside it), and its history."""
     bal = build_balanced_set(spark, data_dir)
     net, history = models.fit_network(bal.rows.where(F.col("role") == "train"), "features",
                                       "is_fraud", EPOCHS, seed)
-    spark.createDataFrame([(i, w.ravel().tolist(), list(w.shape))
-                           for i, w in enumerate(net.weights)],
-                          "part int, values array<double>, shape array<int>") \
-        .write.mode("overwrite").parquet(f"{bal.folder}/network")
+    net.save(spark, f"{bal.folder}/network")
     return bal, net, history
 
 
 def neural_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains the network on the balanced rows; mean loss and accuracy per epoch."""
-    return _network(spark, data_dir)[2]
+    return fit_network(spark, data_dir)[2]
 
 
-def _network_test_scores(bal: BalancedSet, net) -> DataFrame:
+def _network_test_scores(bal: BalancedSet, net: models.Network) -> DataFrame:
     return models.network_scores(net, bal.rows.where(F.col("role") == "test"), "features")
 
 
 def neural_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud probability and class of each test-split row from the trained network."""
-    bal, net, _ = _network(spark, data_dir)
+    bal, net, _ = fit_network(spark, data_dir)
     return _network_test_scores(bal, net).select(*KEY, "probability", "prediction", "is_fraud")
 
 
 def neural_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: the network's confusion matrix on the held-out test split."""
-    bal, net, _ = _network(spark, data_dir)
+    bal, net, _ = fit_network(spark, data_dir)
     confusion = rules.crosstab(_network_test_scores(bal, net), "is_fraud", "prediction",
                                levels=[0, 1])
     confusion.write.mode("overwrite").parquet(f"{bal.folder}/network_confusion")

@@ -289,8 +289,10 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 _COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in
                          ["category", "gender", *encode.NUMERIC_FEATURES])
 
+MODEL_FEATURE_TABLE_ROWS_SQL = f"SELECT * FROM ({PREPARE_MODEL_SQL}) WHERE {_COMPLETE}"
+
 MODEL_FEATURE_TABLE_SQL = f"""
-WITH m AS (SELECT * FROM ({PREPARE_MODEL_SQL}) WHERE {_COMPLETE}),
+WITH m AS ({MODEL_FEATURE_TABLE_ROWS_SQL}),
 cl AS (SELECT DISTINCT category AS v FROM m), gl AS (SELECT DISTINCT gender AS v FROM m)
 SELECT source, line_no, {', '.join(encode.NUMERIC_FEATURES)},
   (SELECT list(CAST(CASE WHEN cl.v = m.category THEN 1 ELSE 0 END AS DOUBLE) ORDER BY cl.v)
