@@ -97,18 +97,6 @@ def test_smote_too_few_even_if_equal_or_absent(spark):
             rebalance.smote(_smote_input(spark, minority, 5), "features", "is_fraud", seed=1)
 
 
-def test_class_neighbours_brute_force(spark):
-    rnd = np.random.default_rng(9)
-    pts = rnd.integers(0, 5, size=(300, 2)).astype(float)
-    rows = [(i, [float(a), float(b)]) for i, (a, b) in enumerate(pts)]
-    df = spark.createDataFrame(rows, "_id long, _f array<double>")
-    got = {r._id: list(r.nbrs) for r in rebalance.class_neighbours(df, 5, block_rows=64).collect()}
-    for i in range(300):
-        d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
-        order = sorted((d[j], j) for j in range(300) if j != i)[:5]
-        assert got[i] == [j for _, j in order]
-
-
 def test_balanced_set_laws(spark, small_dir):
     bal = m.build_balanced_set(spark, small_dir)
     train = bal.rows.where("role = 'train'")

@@ -4,11 +4,8 @@ The smaller class is raised to the size of the larger with rows
 ``x + u * (z - x)``: ``x`` a row of the class, ``z`` one of its 5 nearest other
 rows of the class (Euclidean), ``u`` in [0, 1), one ``u`` for all features.
 
-* Neighbours: the class is cut into blocks of at most ``block_rows`` rows; every
-  (query block, reference block) pair is one group of a grouped map that
-  computes exact distances with NumPy in chunks, and the per-pair candidates
-  merge into each row's 5 nearest by a window. Memory per task is bounded by the
-  block size; the work is quadratic in the class size, as an exact search is.
+* Neighbours: an exact search over blocks of nearby rows, which skips the blocks that are
+  too far away (see ``vector_neighbors``).
 * Synthetic rows: the deficit d is spread over the m rows of the class, each
   giving floor(d / m) rows and a seeded-random d mod m of them one more (an
   exact cut by ``rank_bands``). Which neighbour and which ``u`` come from seeded
@@ -17,71 +14,12 @@ rows of the class (Euclidean), ``u`` in [0, 1), one ``u`` for all features.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.functions.numeric import seeded_hash, seeded_uniform
 from txnscope.operators.ranking import hash_bucket, rank_bands
-
-BLOCK_ROWS = 4096
-CHUNK = 512
-
-
-def _block_neighbours(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        queries = pdf[pdf["_role"] == 0]
-        refs = pdf[pdf["_role"] == 1]
-        out_q, out_r, out_d = [], [], []
-        if len(queries) and len(refs):
-            rx = np.stack(refs["_f"].to_numpy()).astype(float)
-            rid = refs["_id"].to_numpy()
-            qx_all = np.stack(queries["_f"].to_numpy()).astype(float)
-            qid_all = queries["_id"].to_numpy()
-            for s in range(0, len(queries), CHUNK):
-                qx, qid = qx_all[s:s + CHUNK], qid_all[s:s + CHUNK]
-                diff = qx[:, None, :] - rx[None, :, :]
-                dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-                dist[qid[:, None] == rid[None, :]] = np.inf
-                take = min(k, len(rid))
-                # Ties at the k-th distance are settled by id, so keep every tie.
-                part = np.argpartition(dist, take - 1, axis=1)[:, :take]
-                kth = np.take_along_axis(dist, part, axis=1).max(axis=1)
-                for row in range(len(qid)):
-                    cand = np.nonzero(dist[row] <= kth[row])[0]
-                    cand = cand[np.isfinite(dist[row, cand])]
-                    out_q.extend([qid[row]] * len(cand))
-                    out_r.extend(rid[cand].tolist())
-                    out_d.extend(dist[row, cand].tolist())
-        return pd.DataFrame({"_id": np.array(out_q, dtype="int64"),
-                             "_nid": np.array(out_r, dtype="int64"),
-                             "_d": np.array(out_d, dtype="float64")})
-    return run
-
-
-def class_neighbours(rows: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Each row's k nearest other rows: ``(_id, nbrs array<long>)``; ``rows`` has
-    ``_id`` (unique long) and ``_f`` (array<double>)."""
-    m = rows.count()
-    blocks = max(1, math.ceil(m / block_rows))
-    keyed = rows.withColumn("_blk", F.pmod(F.xxhash64(F.lit("smote_block"), "_id"),
-                                           F.lit(blocks)))
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    as_query = keyed.select(F.col("_blk").alias("_qb"), other.alias("_rb"), "_id", "_f",
-                            F.lit(0).alias("_role"))
-    as_ref = keyed.select(other.alias("_qb"), F.col("_blk").alias("_rb"), "_id", "_f",
-                          F.lit(1).alias("_role"))
-    cand = (as_query.unionByName(as_ref).groupBy("_qb", "_rb")
-            .applyInPandas(_block_neighbours(k), "_id long, _nid long, _d double"))
-    w = Window.partitionBy("_id").orderBy("_d", "_nid")
-    return (cand.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= k)
-            .groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("_rk", "_nid")))
-                                .alias("_s"))
-            .select("_id", F.col("_s._nid").alias("nbrs")))
-
+from txnscope.operators.vector_neighbors import nearest_rows
 
 def smote(df: DataFrame, features: str, label: str, seed: int, k: int = 5,
           id_col: str = "_row_id") -> DataFrame:
@@ -101,7 +39,7 @@ def smote(df: DataFrame, features: str, label: str, seed: int, k: int = 5,
         return original
     minority = df.where(F.col(label) == F.lit(small)).select(
         F.col(id_col).alias("_id"), F.col(features).alias("_f"))
-    nbrs = class_neighbours(minority, k)
+    nbrs = nearest_rows(minority, k)
     per_row, extra = divmod(deficit, m)
     hashed = minority.withColumn("_h", seeded_hash(f"smote_extra:{seed}", "_id"))
     banded = rank_bands(hashed, hash_bucket(F.col("_h")), [F.col("_h"), F.col("_id")],
