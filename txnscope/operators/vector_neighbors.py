@@ -1,6 +1,6 @@
 """Exact nearest neighbours in many dimensions, over blocks with bounding boxes.
 
-A search tree of median splits, fitted on a sample, puts vectors that lie close together
+A search tree, fitted on a sample, puts vectors that lie close together
 into the same block. A block first finds its vectors' neighbours among its own members; the
 distance of the last of them is how far a vector has to look. It then visits only the blocks
 whose bounding box comes that near. All other blocks are skipped, and nothing is missed.
@@ -27,8 +27,8 @@ CELLS = 1 << 21        # distances that a task computes at a time
 NO_ID = np.iinfo(np.int64).max
 
 
-def median_splits(sample: np.ndarray, blocks: int) -> Splits:
-    """A tree that cuts the sample into up to ``blocks`` parts of equal size."""
+def middle_splits(sample: np.ndarray, blocks: int) -> Splits:
+    """A tree that cuts the sample into up to ``blocks`` parts of similar size."""
     nodes, waiting = [], [(sample, blocks, None, None)]
     while waiting:
         rows, parts, parent, side = waiting.pop()
@@ -39,13 +39,16 @@ def median_splits(sample: np.ndarray, blocks: int) -> Splits:
         if spread.max() > 0:
             feature = int(spread.argmax())
             values = np.sort(rows[:, feature])
-            # The cut next to the middle where the value changes.
-            changes = np.flatnonzero(values[1:] > values[:-1])
-            at = changes[np.abs(changes + 1 - len(values) * (parts // 2) / parts).argmin()]
+            # The widest gap in the middle half, so that what lies together stays together.
+            quarter = len(values) // 4
+            gaps = np.diff(values)
+            middle = gaps[quarter:len(gaps) - quarter]
+            at = quarter + int(middle.argmax()) if middle.any() else int(gaps.argmax())
             threshold = between(values[at], values[at + 1])
             low = rows[:, feature] <= threshold
-            waiting += [(rows[~low], parts - parts // 2, len(nodes), "right"),
-                        (rows[low], parts // 2, len(nodes), "left")]
+            parts_low = min(max(round(parts * low.mean()), 1), parts - 1)
+            waiting += [(rows[~low], parts - parts_low, len(nodes), "right"),
+                        (rows[low], parts_low, len(nodes), "left")]
         nodes.append({"feature": feature, "threshold": threshold, "left": -1, "right": -1})
     return Splits(**{name: np.array([node[name] for node in nodes]) for name in nodes[0]})
 
@@ -100,7 +103,7 @@ def packed_blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
     drawn = F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) <= share * (1 << 30)
     sample = vectors.where(drawn).select("vector").toPandas().vector
     tree = vectors.sparkSession.sparkContext.broadcast(
-        median_splits(np.stack(sample) if len(sample) else np.zeros((1, 1)), blocks))
+        middle_splits(np.stack(sample) if len(sample) else np.zeros((1, 1)), blocks))
 
     @F.pandas_udf("int")
     def part(batch: pd.Series) -> pd.Series:
@@ -121,18 +124,24 @@ def packed_blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
 
 def block_visits(blocks: DataFrame, keep: int) -> DataFrame:
     """(target, vectors, ids): per block, which of its vectors have to look into which block."""
-    boxes = blocks.select("block", "low", "high").toPandas()
-    shared = blocks.sparkSession.sparkContext.broadcast(
-        (boxes.block.to_numpy(), np.array(boxes.low.tolist()), np.array(boxes.high.tolist())))
+    boxes = blocks.select("block", "low", "high", F.size("members").alias("count")).toPandas()
+    shared = blocks.sparkSession.sparkContext.broadcast((
+        boxes.block.to_numpy(), np.array(boxes.low.tolist()), np.array(boxes.high.tolist()),
+        boxes["count"].to_numpy() >= keep))
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, low, high = shared.value
-        for own, members in (row for frame in batches for row in frame.itertuples(index=False)):
+        names, low, high, enough = shared.value
+        for _, members in (row for frame in batches for row in frame.itertuples(index=False)):
             vectors, ids = unpacked(members)
             reach = nearest(vectors, vectors, ids, keep)[0][:, -1] * (1 + 1e-9)
             # Boxes too far from the whole block need no look at its single vectors.
             gaps = np.maximum(low - vectors.max(axis=0), vectors.min(axis=0) - high).clip(0)
-            for at in np.flatnonzero(np.sqrt((gaps ** 2).sum(axis=1)) <= reach.max()):
+            within = np.flatnonzero(np.sqrt((gaps ** 2).sum(axis=1)) <= reach.max())
+            # A box with enough members bounds the search by its farthest corner.
+            for at in within[enough[within]]:
+                corner = np.maximum(vectors - low[at], high[at] - vectors)
+                reach = np.minimum(reach, np.sqrt((corner ** 2).sum(axis=1)) * (1 + 1e-9))
+            for at in within:
                 gap = np.maximum(low[at] - vectors, vectors - high[at]).clip(0)
                 goes = np.sqrt((gap ** 2).sum(axis=1)) <= reach
                 if goes.any():
