@@ -13,8 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 
-# Planes 0 to 2 hold every letter in use; code points above them count as separators.
-TABLE_SIZE = 0x30000
+# Every letter lies below; code points above count as separators.
+TABLE_SIZE = 0x34000
 # Characters turned into arrays at once; bounds a task's memory.
 CHUNK_CHARS = 1 << 18
 

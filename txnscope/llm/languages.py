@@ -127,7 +127,8 @@ class LanguageModels:
         least = entropy[np.arange(len(texts)), best]
         evidence = np.minimum(sizes, EVIDENCE)[:, None]
         score = 1 / np.exp(-(entropy - least[:, None]) * evidence).sum(axis=1)
-        some = sizes > 0
+        # Marks without a letter, as in emoji, are no language.
+        some = (sizes > 0) & np.array([any(map(str.isalpha, text)) for text in texts], dtype=bool)
         return pd.DataFrame({
             "lang_pred": np.where(some, np.array(self.languages, dtype=object)[best], UNDETERMINED),
             "score": np.where(some, score, 0.0), "entropy": least,

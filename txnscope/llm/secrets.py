@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +31,23 @@ NAMED = r"(?<![^\W_])(?:{})[\"']?\x20?[:=]\x20?"
 WEAK = [
     ("identifier", re.compile(NAMED.format("user(?:name)?|login|account|client_id|access_key_id")
                               + r"[\"']?([\w.@+-]{3,})", re.IGNORECASE | re.ASCII)),
-    ("secret", re.compile(NAMED.format("pass|pwd|pw|credential|private_key|client_key|access_key")
+    ("secret", re.compile(NAMED.format("pass|pwd|pw|credential|private_key|client_key|access_key"
+                                       "|password|passwd|secret|token|api_?key")
                           + r"""(?:"([^"\n]{4,})"|'([^'\n]{4,})'|["']?([^\s"',;]{4,}))""",
                           re.IGNORECASE | re.ASCII)),
     ("secret", re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]{0,40}[0-9])(?=[a-z0-9+/]{0,40}[A-Z])"
                           r"(?=[A-Z0-9+/]{0,40}[a-z])([A-Za-z0-9+/]{40})(?![A-Za-z0-9+/_-])")),
+    # The login in front of a host, as in postgres://name:word@host.
+    ("identifier", re.compile(r"(?<=://)([^\s:/?#@\"'<>]+):[^\s/?#@\"'<>]+@")),
+    ("secret", re.compile(r"(?<=://)[^\s:/?#@\"'<>]+:([^\s/?#@\"'<>]+)@")),
     ("endpoint", re.compile(r"\b((?:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)"
                             r"://[^\s\"'<>]{4,})", re.ASCII)),
     ("endpoint", re.compile(NAMED.format("host|hostname|endpoint|server")
                             + r"[\"']?([A-Za-z0-9.-]{4,}(?::\d{2,5})?)", re.IGNORECASE | re.ASCII)),
 ]
+# What follows a certain secret up to the closing quote, or to where a value surely ends.
+QUOTED_REST = {quote: re.compile(f"[^{quote}\n]*(?={quote})") for quote in "\"'"}
+BARE_REST = re.compile(r"""[^\s"',;<>()\[\]{}]*""")
 SCOPE_END = re.compile(r"\n[\x20\t\r]*\n")
 KINDS = ["assign", "access", "hex", "identifier", "secret", "endpoint"]
 # What a part stands for when parts are joined.
@@ -55,6 +63,21 @@ def certain_spans(text: str) -> list[Span]:
             for m in pattern.finditer(text) if len(m[group]) >= least]
 
 
+def whole_values(text: str) -> list[Span]:
+    """The values of assigned secrets that go on behind the part that is certain.
+
+    The certain pattern stops at characters such as ``!``, which passwords may hold.
+    """
+    spans = []
+    for match in CERTAIN[0][1].finditer(text):
+        start, end = match.span(2)
+        rest = QUOTED_REST.get(text[start - 1], BARE_REST)
+        more = rest.match(text, end) or BARE_REST.match(text, end)
+        if len(match[2]) >= CERTAIN[0][3] and more.end() > end:
+            spans.append((start, more.end(), "secret"))
+    return spans
+
+
 def weak_spans(text: str) -> list[Span]:
     return [(*m.span(m.lastindex), kind) for kind, pattern in WEAK for m in pattern.finditer(text)]
 
@@ -63,9 +86,9 @@ def linked_spans(text: str, certain: list[Span], weak: list[Span], reach: int) -
     """The weak parts that an identifier and a secret complete within reach and scope.
 
     Parts join where they lie in one scope and at most ``reach`` characters apart. An
-    identifier needs a secret, a secret needs an identifier, an endpoint needs both. Each
-    part looks up its nearest complements in sorted positions, so many parts in one text
-    cost no pairs.
+    identifier needs a secret, a secret needs an identifier, an endpoint needs both, which
+    may lie within it. Each part looks up its nearest complements in sorted positions, so
+    many parts in one text cost no pairs.
     """
     starts, ends = {"identifier": [], "secret": []}, {"identifier": [], "secret": []}
     for start, end, kind in certain + weak:
@@ -78,27 +101,32 @@ def linked_spans(text: str, certain: list[Span], weak: list[Span], reach: int) -
         places.sort()
     cuts = [m.start() for m in SCOPE_END.finditer(text)]
 
-    def near(role: str, start: int, end: int) -> bool:
+    def near(role: str, start: int, end: int, kind: str) -> bool:
         scope = bisect_right(cuts, start)
         low = max(start - reach - 1, cuts[scope - 1] if scope else 0)
-        high = min(end + reach, cuts[scope] if scope < len(cuts) else len(text))
+        high = min(end + reach + 1, cuts[scope] if scope < len(cuts) else len(text))
         before, behind = bisect_right(ends[role], low), bisect_left(starts[role], end)
+        inside = bisect_left(starts[role], start)
         return (before < len(ends[role]) and ends[role][before] <= start
-                or behind < len(starts[role]) and starts[role][behind] < high)
+                or behind < len(starts[role]) and starts[role][behind] < high
+                or kind == "endpoint" and inside < behind)
 
     needs = {"identifier": ["secret"], "secret": ["identifier"],
              "endpoint": ["identifier", "secret"]}
-    held = {(start, end) for start, end, _ in certain}
+    # A part that lies within a certain secret adds nothing.
+    certain = sorted(certain)
+    first, reached = [start for start, _, _ in certain], [0, *accumulate((end for _, end, _ in certain), max)]
     return [(start, end, kind) for start, end, kind in dict.fromkeys(weak)
-            if (start, end) not in held and all(near(role, start, end) for role in needs[kind])]
+            if reached[bisect_right(first, start)] < end
+            and all(near(role, start, end, kind) for role in needs[kind])]
 
 
 def find_secrets(text: str, reach: int = REACH) -> tuple[list[Span], list[Span]]:
-    """(certain spans, weak spans that their neighbours complete), each by position."""
+    """(certain spans, spans that these or their neighbours complete), each by position."""
     by_place = lambda span: (span[0], KINDS.index(span[2]))
     certain = sorted(certain_spans(text), key=by_place)
-    linked = linked_spans(text, certain, weak_spans(text), reach)
-    return certain, sorted(linked, key=by_place)
+    linked = linked_spans(text, certain, weak_spans(text), reach) + whole_values(text)
+    return certain, sorted(set(linked), key=by_place)
 
 
 def mask(text: str, spans: list[Span]) -> str:
