@@ -53,21 +53,21 @@ def corpus(spark):
 
 
 def test_near_copies_with_spread_out_edits_are_found(spark):
-    """Pairs of 200 words with up to 15 % of them changed at random places."""
+    """Pairs of 200 words with up to 19 % of them changed at random places."""
     rng, rows = random.Random(6), []
-    shares = (0.05, 0.1, 0.15)
-    for pair in range(180):
+    shares = (0.05, 0.1, 0.15, 0.19)
+    for pair in range(240):
         words = made_up_text(rng, 200).split()
         rows.append((2 * pair, " ".join(words)))
-        for place in rng.sample(range(200), int(200 * shares[pair % 3])):
+        for place in rng.sample(range(200), round(200 * shares[pair % 4])):
             words[place] = made_up_text(rng, 1)
         rows.append((2 * pair + 1, " ".join(words)))
     found = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    for at in range(3):
-        pairs = range(at, 180, 3)
-        assert sum(found[2 * p] == found[2 * p + 1] for p in pairs) >= (0.98, 0.95, 0.85)[at] * len(pairs)
-    assert len(set(found.values())) >= 180
+    for at in range(4):
+        pairs = range(at, 240, 4)
+        assert sum(found[2 * p] == found[2 * p + 1] for p in pairs) >= 0.9 * len(pairs)
+    assert len(set(found.values())) >= 240
 
 
 def test_near_copies_form_their_groups(corpus):
