@@ -15,6 +15,7 @@ from txnscope.operators.prepare import (distinct_lines, exploration_rows, model_
                                         valid_lines)
 from txnscope.operators.ranking import range_bucket, rank_bands
 from txnscope.plans import sqlparts as q
+from txnscope.session import new_work_dir
 from txnscope.sources.tables import RAW_COLUMNS, read_both
 
 LINE_KEY = ("source", "rownum")
@@ -27,23 +28,13 @@ def both_valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- typed load and quarantine -------------------------------------------------
 
-def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both raw files as one typed table: valid, distinct lines only."""
-    return ingest.typed_transactions(read_both(spark, data_dir))
-
-
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines the load sets aside, one row per invalid field with its raw text."""
-    return ingest.quarantine_lines(read_both(spark, data_dir))
-
-
 def load_delivery(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Writes the typed table and the quarantine beside it, partitioned by source.
 
-    Each run overwrites both tables as a whole, so a rerun, or a restart after a
-    stop, leaves every line exactly once.
+    The delivery holds its files as Parquet or CSV. Each run overwrites both tables as a
+    whole, so a rerun, or a restart after a stop, leaves every line exactly once.
     """
-    raw = read_both(spark, data_dir)
+    raw = read_both(spark, data_dir, checked=True)
     paths = {"typed": f"{out_dir}/transactions", "quarantine": f"{out_dir}/quarantine"}
     ingest.typed_transactions(raw).write.mode("overwrite").partitionBy("source") \
         .parquet(paths["typed"])
@@ -52,6 +43,19 @@ def load_delivery(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     return paths
 
 
+def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw files as one typed table of valid, distinct lines, written and read back."""
+    paths = load_delivery(spark, data_dir, new_work_dir(spark, "delivery"))
+    return spark.read.schema(ingest.TYPED_SCHEMA).parquet(paths["typed"]).select(ingest.TYPED_COLUMNS)
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines the load sets aside, one row per invalid field with its raw text."""
+    paths = load_delivery(spark, data_dir, new_work_dir(spark, "delivery"))
+    return spark.read.schema(ingest.QUARANTINE_SCHEMA).parquet(paths["quarantine"]).select(
+        "source", "line_no", "trans_num", "field", "raw_value")
+
+
 _TYPED_SELECT = ("source, rownum AS line_no, trans_num, ts AS trans_ts, cc_num, merchant, "
                  "category, amt, first, last, gender, street, city, state, zip, lat, long, "
                  "city_pop, job, dob_d AS dob, unix_time, merch_lat, merch_long, is_fraud")

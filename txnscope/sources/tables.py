@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.sources.csv import read_transactions_csv
+from txnscope.sources.csv import read_checked_csv, read_transactions_csv
 from txnscope.sources.schema import RAW_COLUMNS, RAW_SCHEMA, STATE_SCHEMA
 
 # The two files of a delivery and the source tag each row carries.
@@ -32,22 +32,24 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
-def read_file(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+def read_file(spark: SparkSession, data_dir: str, source: str, checked: bool = False) -> DataFrame:
     """The raw file of one source ('train' or 'test') from a data folder.
 
-    A folder holds it as Parquet or, as the files are published, as CSV.
+    A folder holds it as Parquet or, as the files are published, as CSV. A ``checked`` read
+    adds the list of unreadable numbers to CSV rows.
     """
     path = table_path(data_dir, FILE_TABLES[source])
     if exists(spark, path):
         return read_raw(spark, path)
-    return read_transactions_csv(spark, path.removesuffix(".parquet") + ".csv")
+    read = read_checked_csv if checked else read_transactions_csv
+    return read(spark, path.removesuffix(".parquet") + ".csv")
 
 
-def read_both(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_both(spark: SparkSession, data_dir: str, checked: bool = False) -> DataFrame:
     """Both raw files appended, each row tagged with its source."""
-    parts = [read_file(spark, data_dir, s).withColumn("source", F.lit(s))
+    parts = [read_file(spark, data_dir, s, checked).withColumn("source", F.lit(s))
              for s in (TRAIN, TEST)]
-    return parts[0].unionByName(parts[1])
+    return parts[0].unionByName(parts[1], allowMissingColumns=checked)
 
 
 def read_states(spark: SparkSession, data_dir: str) -> DataFrame:
