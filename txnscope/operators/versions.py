@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.operators.prepare import distinct_lines
+from txnscope.operators.state_table import StateTable
 
-STATE_COLUMNS = ["trans_num", "source", "line_no", "unix_time", "trans_ts", "amt",
-                 "is_fraud", "versions", "first_unix_time"]
+# What merging needs of a line.
+LINE_COLUMNS = ("source", "rownum", "trans_num", "unix_time", "trans_ts", "amt", "is_fraud")
 
 
 def _order(source: Column, line_no: Column, unix_time: Column) -> Column:
@@ -23,24 +24,6 @@ def _order(source: Column, line_no: Column, unix_time: Column) -> Column:
                     line_no.alias("r"))
 
 
-def current_versions(lines: DataFrame) -> DataFrame:
-    """One row per ``trans_num`` from distinct valid lines carrying ``source``,
-    ``rownum``, ``trans_ts``, ``unix_time``, ``amt`` and ``is_fraud``.
-
-    One aggregation keyed by transaction number; ``max_by`` and ``count`` combine
-    map-side, so a number on many lines does not gather its rows in one task.
-    """
-    payload = F.struct("source", F.col("rownum").alias("line_no"), "unix_time", "trans_ts",
-                       "amt", "is_fraud")
-    order = _order(F.col("source"), F.col("rownum"), F.col("unix_time"))
-    return (lines.groupBy("trans_num")
-            .agg(F.max_by(payload, order).alias("cur"),
-                 F.count(F.lit(1)).cast("int").alias("versions"),
-                 F.min("unix_time").alias("first_unix_time"))
-            .select("trans_num", "cur.*", "versions", "first_unix_time"))
-
-
-# --- incremental merge ------------------------------------------------------------
 # The current-state table keeps, per number, the set of lines merged so far. Set
 # union is idempotent, so re-merging a batch already applied changes nothing.
 
@@ -83,3 +66,10 @@ def state_view(state: DataFrame) -> DataFrame:
     """The current-state table in its published columns."""
     return state.select("trans_num", "cur.*", F.size("line_ids").cast("int").alias("versions"),
                         "first_unix_time")
+
+
+def merge_lines(table: StateTable, lines: DataFrame) -> DataFrame:
+    """Merges distinct valid lines into the current-state table; returns its new view."""
+    batch = state_from_lines(lines)
+    table.merge(batch, merge_states)
+    return state_view(table.read(lines.sparkSession, batch.schema))

@@ -14,9 +14,10 @@ from txnscope.operators import encode, ingest, versions
 from txnscope.operators.prepare import (distinct_lines, exploration_rows, model_rows,
                                         valid_lines)
 from txnscope.operators.ranking import range_bucket, rank_bands
+from txnscope.operators.state_table import StateTable
 from txnscope.plans import sqlparts as q
 from txnscope.session import new_work_dir
-from txnscope.sources.tables import RAW_COLUMNS, read_both
+from txnscope.sources.tables import RAW_COLUMNS, TEST, TRAIN, read_both, read_file
 
 LINE_KEY = ("source", "rownum")
 
@@ -141,8 +142,16 @@ QUALIFY row_number() OVER (PARTITION BY source ORDER BY rownum) <= 100000
 
 
 def merge_transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per transaction number, the last recorded line winning."""
-    return versions.current_versions(both_valid_lines(spark, data_dir))
+    """One current row per transaction number, the last recorded line winning.
+
+    The train file starts the current-state table, and the test file is merged into it.
+    """
+    table = StateTable(new_work_dir(spark, "current-transactions"), "trans_num")
+    for source in (TRAIN, TEST):
+        lines = valid_lines(read_file(spark, data_dir, source).withColumn("source", F.lit(source)), LINE_KEY,
+                            versions.LINE_COLUMNS)
+        current = versions.merge_lines(table, lines)
+    return current
 
 
 MERGE_TRANSACTION_CORRECTIONS_SQL = f"""

@@ -6,9 +6,10 @@ whose commits are tied to the micro-batch id:
 
 * append-only results (typed rows, quarantine, alerts) go to the file sink,
   whose own log makes each batch's output land exactly once;
-* updated results (window counts, histogram, current versions) go through
-  ``foreachBatch``, which overwrites the folder of its batch id, so a batch
-  replayed after a failure rewrites the same output instead of adding to it.
+* updated results (window counts, histogram) go through ``foreachBatch``, which
+  overwrites the folder of its batch id, so a batch replayed after a failure rewrites
+  the same output instead of adding to it;
+* current versions are merged into a table that takes a repeated batch without change.
 
 A stop and restart with the same checkpoint and sink folders resumes after the
 last committed batch. Replayed lines (same ``rownum``) are removed by a
@@ -29,7 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.functions.parsing import parse_wallclock
-from txnscope.operators import ingest, rules
+from txnscope.operators import ingest, rules, versions
+from txnscope.operators.state_table import StateTable
 from txnscope.session import new_work_dir
 from txnscope.sources.tables import FILE_TABLES, RAW_SCHEMA, TEST, TRAIN
 
@@ -209,29 +211,19 @@ def versions_stream(spark: SparkSession, landing_dir: str, folders: StreamFolder
                     files_per_batch: int | None = None) -> DataFrame:
     """Current version of each transaction number, upserted batch by batch.
 
-    The streaming aggregation keeps the current line per number in its state
-    and emits, per batch, the numbers that changed; each batch's changes are
-    written under its batch id. The current table is, per number, its row from
-    the latest batch that changed it.
+    Each batch is merged into the current-state table. That table knows which lines it
+    holds, so neither a replayed line nor a repeated batch counts twice, and the stream
+    itself keeps no state.
     """
-    raw = read_arriving(spark, file_pattern(landing_dir, TEST), None, files_per_batch)
-    lines = _valid_distinct(raw, ["rownum"])
-    payload = F.struct(F.col("rownum").alias("line_no"), "unix_time", "trans_ts", "amt",
-                       "is_fraud")
-    current = (lines.groupBy("trans_num")
-               .agg(F.max_by(payload, F.struct("unix_time", "rownum")).alias("cur"),
-                    F.count(F.lit(1)).cast("int").alias("versions"))
-               .select("trans_num", "cur.*", "versions"))
-    _by_batch(current, folders, "versions", "update")
-    return read_current_versions(spark, folders.sink)
-
-
-def read_current_versions(spark: SparkSession, sink: str) -> DataFrame:
-    """The current-state table: each number's row from the last batch that changed it."""
-    log = spark.read.parquet(sink)
-    latest = (log.groupBy("trans_num")
-              .agg(F.max_by(F.struct(*VERSION_COLUMNS[1:]), F.col("epoch")).alias("r")))
-    return latest.select("trans_num", "r.*")
+    raw = read_arriving(spark, file_pattern(landing_dir, TEST), TEST, files_per_batch)
+    lines = raw.withColumn("trans_ts", parse_wallclock(F.col("trans_date_trans_time"))).where(
+        F.col("trans_ts").isNotNull()).select(*versions.LINE_COLUMNS)
+    table = StateTable(folders.sink, "trans_num")
+    _run(lines.writeStream.foreachBatch(lambda batch, _: versions.merge_lines(table, batch))
+         .option("checkpointLocation", f"{folders.checkpoint}/versions")
+         .trigger(availableNow=True).start())
+    nothing = spark.createDataFrame([], lines.schema)
+    return versions.merge_lines(table, nothing).select(*VERSION_COLUMNS)
 
 
 def stream_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
