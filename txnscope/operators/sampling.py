@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txnscope.functions.numeric import seeded_hash
 from txnscope.operators.ranking import hash_bucket, rank_bands
+from txnscope.operators.selection import exact_quantiles
 
 
 def _key_cols(key: list[str]) -> list[Column]:
@@ -107,21 +108,16 @@ def quantile_trim_by_class(df: DataFrame, features: list[str], t: float = 0.001,
                            label: str = "is_fraud") -> DataFrame:
     """Per class, trims each feature in turn to [q05 (1 - t), q95 (1 + t)].
 
-    Each step computes the exact, linearly interpolated percentiles of the rows
-    left by the step before, per class, and keeps the rows inside the widened
-    range. The survivors of each step are checkpointed to the shared checkpoint
-    folder, so the plan does not grow with the number of features and a lost
-    executor recomputes one step, not all of them.
+    Each step finds the exact, linearly interpolated percentiles of the rows left by the
+    step before, per class, and keeps the rows inside the widened range. The survivors of
+    each step are checkpointed to the shared checkpoint folder, so the plan does not grow
+    with the number of features and a lost executor recomputes one step, not all of them.
     """
-    current = df
+    current = df.checkpoint(eager=True)
     for c in features:
-        bounds = current.groupBy(label).agg(
-            F.percentile(F.col(c).cast("double"), F.lit(0.05)).alias("_q05"),
-            F.percentile(F.col(c).cast("double"), F.lit(0.95)).alias("_q95"))
-        x = F.col(c).cast("double")
-        # One row per class: a two-row table.
-        kept = (current.join(F.broadcast(bounds), label)
-                .where((x >= F.col("_q05") * (1 - t)) & (x <= F.col("_q95") * (1 + t)))
-                .drop("_q05", "_q95"))
-        current = kept.checkpoint(eager=True)
+        inside = F.lit(False)
+        for name, (low, high) in exact_quantiles(current, label, c, [0.05, 0.95]).items():
+            inside |= (F.col(label) == name) & F.col(c).cast("double").between(
+                low * (1 - t), high * (1 + t))
+        current = current.where(inside).checkpoint(eager=True)
     return current
