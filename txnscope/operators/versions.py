@@ -40,6 +40,13 @@ def state_from_lines(lines: DataFrame) -> DataFrame:
                  F.min("unix_time").alias("first_unix_time")))
 
 
+def latest_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """The current line of each transaction number, with some more of its ``columns``."""
+    order = _order(F.col("source"), F.col("rownum"), F.col("unix_time"))
+    return lines.groupBy("trans_num").agg(F.max_by(F.struct(
+        "source", F.col("rownum").alias("line_no"), *columns), order).alias("cur")).select("trans_num", "cur.*")
+
+
 def merge_states(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merges batch state into current state: new numbers inserted, others updated."""
     a, b = current.alias("a"), batch.alias("b")

@@ -17,7 +17,8 @@ from txnscope.operators.ranking import range_bucket, rank_bands
 from txnscope.operators.state_table import StateTable
 from txnscope.plans import sqlparts as q
 from txnscope.session import new_work_dir
-from txnscope.sources.tables import RAW_COLUMNS, TEST, TRAIN, read_both, read_file
+from txnscope.sources.tables import (FILE_TABLES, RAW_COLUMNS, TEST, TRAIN, read_both, read_file,
+                                     table_path)
 
 LINE_KEY = ("source", "rownum")
 
@@ -121,16 +122,20 @@ def development_subset_of(raw: DataFrame, n: int = 100_000) -> DataFrame:
     return banded.where(F.col("band") == 0).select("source", *RAW_COLUMNS)
 
 
-def development_subset(spark: SparkSession, data_dir: str, n: int = 100_000) -> DataFrame:
-    """A development copy of each file: its first n lines in file order."""
-    return development_subset_of(read_both(spark, data_dir), n)
-
-
 def write_development_subset(spark: SparkSession, data_dir: str, out_dir: str,
                              n: int = 100_000) -> None:
-    """Writes the cut in the raw layout, one folder per source."""
-    (development_subset(spark, data_dir, n).write.mode("overwrite").partitionBy("source")
-     .parquet(out_dir))
+    """Writes the cut as a delivery of its own, which every job can read in place of the whole."""
+    subset = development_subset_of(read_both(spark, data_dir), n).checkpoint(eager=True)
+    for source, table in FILE_TABLES.items():
+        subset.where(F.col("source") == source).drop("source").write.mode("overwrite").parquet(
+            table_path(out_dir, table))
+
+
+def development_subset(spark: SparkSession, data_dir: str, n: int = 100_000) -> DataFrame:
+    """A written development copy of each file: its first n lines in file order."""
+    folder = new_work_dir(spark, "development")
+    write_development_subset(spark, data_dir, folder, n)
+    return read_both(spark, folder).select("source", *RAW_COLUMNS)
 
 
 DEVELOPMENT_SUBSET_SQL = f"""
@@ -227,13 +232,6 @@ def exploration_tables_of(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return encode.encode_columns(rows, dictionary, ENCODED_COLUMNS)
 
 
-def exploration_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoded train and test exploration tables, told apart by ``source``."""
-    lines = both_valid_lines(spark, data_dir)
-    dictionary = encode.value_dictionary(lines, ENCODED_COLUMNS)
-    return exploration_tables_of(exploration_rows(lines), dictionary)
-
-
 def write_exploration_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Writes the dictionary, then the encoded tables coded with that written dictionary."""
     lines = both_valid_lines(spark, data_dir)
@@ -241,7 +239,14 @@ def write_exploration_tables(spark: SparkSession, data_dir: str, out_dir: str) -
         .parquet(f"{out_dir}/dictionary")
     dictionary = spark.read.parquet(f"{out_dir}/dictionary")
     (exploration_tables_of(exploration_rows(lines), dictionary)
-     .write.mode("overwrite").partitionBy("source").parquet(f"{out_dir}/exploration"))
+     .write.mode("overwrite").parquet(f"{out_dir}/exploration"))
+
+
+def exploration_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written encoded train and test exploration tables, told apart by ``source``."""
+    folder = new_work_dir(spark, "exploration")
+    write_exploration_tables(spark, data_dir, folder)
+    return spark.read.parquet(f"{folder}/exploration")
 
 
 EXPLORATION_TABLES_SQL = f"""
@@ -287,14 +292,22 @@ def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_model_rows(prepare_model(spark, data_dir))
 
 
+def write_model_table(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Writes the numeric model table and the dictionary it used; returns the table."""
+    table, dictionary = model_feature_table_of(rows)
+    dictionary.write.mode("overwrite").parquet(f"{out_dir}/dictionary")
+    table.write.mode("overwrite").parquet(f"{out_dir}/model")
+    return rows.sparkSession.read.parquet(f"{out_dir}/model")
+
+
 def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten numeric features plus one-hot category and gender, with the label."""
-    return model_feature_table_of(prepare_model(spark, data_dir))[0]
+    """Ten numeric features plus one-hot category and gender, with the label; written."""
+    return write_model_table(prepare_model(spark, data_dir), new_work_dir(spark, "model-table"))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row's features packed into one array beside its label."""
-    table = model_feature_table(spark, data_dir)
+    table = model_feature_table_of(prepare_model(spark, data_dir))[0]
     return table.select("source", "line_no", encode.feature_array(table).alias("features"),
                         "is_fraud")
 

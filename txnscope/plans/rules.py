@@ -9,6 +9,7 @@ from txnscope.functions.parsing import hour_of
 from txnscope.operators import rules
 from txnscope.operators.prepare import valid_lines
 from txnscope.plans import sqlparts as q
+from txnscope.session import new_work_dir
 from txnscope.sources.tables import TEST, read_file
 
 
@@ -37,13 +38,6 @@ def rule_night_category(spark: SparkSession, data_dir: str,
         .alias("simple_fraud"))
 
 
-def rule_confusion(spark: SparkSession, data_dir: str,
-                   category: str | None = None) -> DataFrame:
-    """Actual label against rule verdict over the test lines, all four cells."""
-    flagged = rule_night_category(spark, data_dir, category)
-    return rules.crosstab(flagged, "is_fraud", "simple_fraud", levels=[0, 1])
-
-
 def write_rule_results(spark: SparkSession, data_dir: str, out_dir: str,
                        category: str | None = None) -> None:
     """Writes the flagged lines and the confusion matrix beside them."""
@@ -54,6 +48,14 @@ def write_rule_results(spark: SparkSession, data_dir: str, out_dir: str,
         .write.mode("overwrite").parquet(f"{out_dir}/confusion")
 
 
+def rule_confusion(spark: SparkSession, data_dir: str,
+                   category: str | None = None) -> DataFrame:
+    """Actual label against rule verdict over the test lines, all four cells; written."""
+    folder = new_work_dir(spark, "rule-results")
+    write_rule_results(spark, data_dir, folder, category)
+    return spark.read.parquet(f"{folder}/confusion")
+
+
 _NIGHT = "(hour(ts) >= 22 OR hour(ts) <= 4)"
 
 
