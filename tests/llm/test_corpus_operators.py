@@ -224,3 +224,18 @@ def test_pipeline_keeps_the_columns_and_mixes_what_is_left(spark, odd_dir):
     result = corpus_pipeline.run(spark, odd_dir)
     assert 0.5 * docs.count() < result.count() < docs.count()
     assert result.agg(F.sum("taken")).first()[0] > 0
+
+
+def test_leaks_in_words_outside_the_sample_are_found(spark, monkeypatch):
+    """Twenty items in words of their own, and a sample of about one document in a hundred."""
+    rng = random.Random(12)
+    common = [made_up_text(rng, 1) for _ in range(2000)]
+    texts = [" ".join(rng.choices(common, k=160)) for _ in range(1500)]
+    items = [" ".join("".join(rng.choices("pqrstuvwxyz", k=7)) for _ in range(30)) for _ in range(20)]
+    for at, item in enumerate(items):
+        texts[at * 50] += f" {item} {texts[at]}"
+    monkeypatch.setattr(benchmark_leaks, "SAMPLE_PASSAGES", 75)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = docs.select("doc_id", F.inline(benchmark_leaks.found_leaks(docs, benchmark))).collect()
+    assert {(at * 50, at) for at in range(20)} <= {(r.doc_id, r.item_id) for r in found}
