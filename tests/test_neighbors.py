@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -43,6 +44,30 @@ def test_knn_join_equals_brute_force(spark, seed):
     assert g == w
 
 
+@pytest.mark.parametrize("block_rows", [16, 300])
+def test_many_blocks_equal_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(neighbors, "PIECE_ROWS", 50)
+    rnd = random.Random(5)
+    place = lambda: (float(rnd.randint(0, 60)), rnd.choice([0.0, 3.0, 40.0, 41.0, rnd.uniform(0, 1e4)]))
+    r = spark.createDataFrame([(i, *place()) for i in range(3000)], "rid long, rx double, ry double")
+    far = [(5000 + i, rnd.uniform(-1e5, 1e5), rnd.uniform(-1e5, 1e5)) for i in range(30)]
+    q = spark.createDataFrame([(i, *place()) for i in range(400)] + far, "qid long, qx double, qy double")
+    got = neighbors.knn_join(q, r, 10, block_rows=block_rows).select("qid", "rank", "rid", "distance")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, _brute(spark, q, r, 10).collect()))
+
+
+def test_search_writes_little(spark):
+    # Ten neighbours of two numbers and a rank each take 200 bytes.
+    rows = spark.range(20_000).select("id", (F.rand(1) * 1000).alias("x"), (F.rand(2) * 1000).alias("y"))
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(folder, name))
+                       for folder, _, names in os.walk(root) for name in names)
+    before = size()
+    found = neighbors.knn_join(rows.toDF("qid", "qx", "qy"), rows.toDF("rid", "rx", "ry"), 10)
+    assert found.count() == 200_000
+    assert size() - before < 20_000 * 300
+
+
 def test_fewer_references_than_k(spark):
     r = spark.createDataFrame([(1, 0.0, 0.0), (2, 3.0, 4.0)], "rid long, rx double, ry double")
     q = spark.createDataFrame([(7, 0.0, 1.0)], "qid long, qx double, qy double")

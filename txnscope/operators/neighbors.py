@@ -1,55 +1,44 @@
-"""Exact k-nearest-neighbour joins in two dimensions, as Spark joins over a cell tree.
-
-For every query point, the k reference points with the smallest Euclidean
-distance (ties to the smaller reference id). No side is broadcast and no query
-is compared with every reference:
-
-1. Exact duplicates are thinned first: of the reference points sharing one
-   coordinate, only the k smallest ids can ever be chosen, so a coordinate held
-   by a third of the table costs k rows from here on.
-2. References are keyed by a fine square cell, sized from the measured density
-   so that a typical reference shares its cell with about 2k others. Cell
-   summaries (count and bounding box of the references inside) are rolled up
-   level by level, each level's side four times the one below, until one level
-   spans the whole extent. A summary holds one row per occupied cell, so dense
-   spots and empty space cost the same.
-3. Each query descends the tree best-first. At every level its candidate cells
-   give an upper bound on its k-th distance (the smallest far-corner distance
-   at which the cells nearer than it hold k references); a cell whose nearest
-   edge lies beyond that bound is dropped, the others are replaced by their
-   occupied children, joined on the parent cell key.
-4. At the finest level, the nearest cells holding k references give a tight
-   bound; the references of every cell within that bound are compared and the
-   k best kept. Each step is an equi-join or a window over one query's few
-   candidate cells, so adaptive execution can split a hot cell.
-
-A query therefore compares itself with the references near its answer only,
-however unevenly the references are spread (points on a few lines, dense
-clusters, far outliers).
+"""Exact k-nearest-neighbour joins in two dimensions, over blocks with bounding boxes.
+
+For every query point, the k reference points with the smallest Euclidean distance (ties
+to the smaller reference id):
+
+1. Of the reference points sharing one coordinate, only the k smallest ids can ever be
+   chosen, so a coordinate held by a third of the table costs k rows from here on.
+2. A search tree, fitted on a sample, puts references that lie close together into the same
+   block, of similar size wherever they are. Each query first looks into the block that its
+   own place belongs to.
+3. The k-th distance found there is how far a query has to look. Most queries reach no
+   other block and are done. The others look into all blocks whose bounding box comes that
+   near, and the k best of these are the answer.
+
+So a query travels once, and once more for each block in its reach, however unevenly the
+references are spread (points on a few lines, dense clusters, far outliers). The queries of
+a crowded block are dealt over several tasks.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from math import ceil
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Cells of one level are 4x4 blocks of the level below: ids shift by two bits.
-SHIFT = 2
-# Deepest tree: the finest side never falls below extent / 4**MAX_LEVELS.
-MAX_LEVELS = 16
-OFFSETS = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
+from txnscope.operators.splits import Splits
+from txnscope.operators.vector_neighbors import distances, middle_splits
+from txnscope.session import new_work_dir
 
-
-def _slack(bound: Column) -> Column:
-    """A bound widened by a hair, so that rounding never drops an equal distance."""
-    return bound * F.lit(1 + 1e-9) + F.lit(1e-9)
-
-
-def _dist(qx: Column, qy: Column, rx: Column, ry: Column) -> Column:
-    dx, dy = qx - rx, qy - ry
-    return F.sqrt(dx * dx + dy * dy)
+BLOCK_ROWS = 1024      # references in a block, until there are MOST_BLOCKS of them
+MOST_BLOCKS = 1 << 15  # the boxes of all blocks go to every task
+SAMPLE_PER_BLOCK = 16
+PIECE_ROWS = 1 << 16   # queries of one block that a task takes at a time
+CELLS = 1 << 20        # distances that a task computes at a time
+DONE = -1              # in place of a block, for a query that needs no further one
 
 
 def thin_duplicates(refs: DataFrame, k: int) -> DataFrame:
@@ -58,93 +47,106 @@ def thin_duplicates(refs: DataFrame, k: int) -> DataFrame:
     return refs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
-def _fine_cells(df: DataFrame, x: str, y: str, x0: float, y0: float, side: float,
-                names: tuple[str, str]) -> DataFrame:
-    return df.withColumns({names[0]: F.floor((F.col(x) - F.lit(x0)) / F.lit(side)),
-                           names[1]: F.floor((F.col(y) - F.lit(y0)) / F.lit(side))})
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once in the shared folder, packed by column, for several readers."""
+    path = f"{new_work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _finest_side(refs: DataFrame, k: int, x0: float, y0: float, extent: float, n: int) -> float:
-    """A side at which a reference shares its cell with about 2k others on average.
+@dataclass
+class Blocks:
+    """The search tree of the references; its leaves are the blocks.
 
-    The average is taken over references, not cells (sum of squared counts over
-    the count), so dense regions, where the work is, set the side.
+    ``low`` and ``high`` are the corners of the box around the references of each node, and
+    ``full`` is the smallest node around it that holds k of them.
     """
-    floor_side = extent / (4 ** MAX_LEVELS)
-    side = max(extent * math.sqrt(2.0 * k / max(n, 1)), floor_side, 1e-9)
-    for _ in range(5):
-        counts = _fine_cells(refs, "rx", "ry", x0, y0, side, ("cx", "cy")).groupBy("cx", "cy").count()
-        occ = counts.agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0]
-        if not occ:
-            break
-        factor = math.sqrt(2.0 * k / occ)
-        if 0.7 < factor < 1.4:
-            break
-        side = max(side * min(max(factor, 0.05), 20.0), floor_side, 1e-9)
-    return side
-
-
-def _summaries(refs: DataFrame, levels: int) -> list[DataFrame]:
-    """Per level, one row per occupied cell: id, parent id, count and bounding box."""
-    level = (refs.groupBy("cx", "cy")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("rx").alias("minx"),
-                  F.max("rx").alias("maxx"), F.min("ry").alias("miny"),
-                  F.max("ry").alias("maxy")))
-    out = []
-    for _ in range(levels + 1):
-        level = level.withColumns({"pcx": F.shiftright("cx", SHIFT),
-                                   "pcy": F.shiftright("cy", SHIFT)}).checkpoint(eager=True)
-        out.append(level)
-        level = (level.groupBy(F.col("pcx").alias("cx"), F.col("pcy").alias("cy"))
-                 .agg(F.sum("n").alias("n"), F.min("minx").alias("minx"),
-                      F.max("maxx").alias("maxx"), F.min("miny").alias("miny"),
-                      F.max("maxy").alias("maxy")))
-    return out
-
-
-def _with_reach(pairs: DataFrame) -> DataFrame:
-    """Distances from the query to the nearest and the farthest corner of a cell's box."""
-    qx, qy = F.col("qx"), F.col("qy")
-    nx = F.greatest(F.col("minx") - qx, qx - F.col("maxx"), F.lit(0.0))
-    ny = F.greatest(F.col("miny") - qy, qy - F.col("maxy"), F.lit(0.0))
-    fx = F.greatest(qx - F.col("minx"), F.col("maxx") - qx)
-    fy = F.greatest(qy - F.col("miny"), F.col("maxy") - qy)
-    return pairs.withColumns({"near": F.sqrt(nx * nx + ny * ny), "far": F.sqrt(fx * fx + fy * fy)})
-
-
-def _prune_exact(pairs: DataFrame, k: int) -> DataFrame:
-    """Drops cells that cannot hold one of the query's k nearest references."""
-    running = (Window.partitionBy("qid").orderBy("far")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    held = F.sum("n").over(running)
-    bound = F.min(F.when(F.col("_held") >= k, F.col("far"))).over(Window.partitionBy("qid"))
-    return (pairs.withColumn("_held", held).withColumn("_bound", bound)
-            .where(F.col("_bound").isNull() | (F.col("near") <= _slack(F.col("_bound"))))
-            .drop("_held", "_bound"))
-
-
-def _nearest_cells(pairs: DataFrame, k: int) -> DataFrame:
-    """The cells nearest the query (by near edge) that together hold k references."""
-    running = (Window.partitionBy("qid").orderBy("near", "cx", "cy")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (pairs.withColumn("_before", F.sum("n").over(running) - F.col("n"))
-            .where(F.col("_before") < k).drop("_before"))
-
-
-def _top_k(pairs: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("qid").orderBy("distance", "rid")
-    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-
-def knn_join(queries: DataFrame, refs: DataFrame, k: int = 10,
-             payload: tuple[str, ...] = (), exact: bool = True) -> DataFrame:
+
+    splits: Splits
+    low: np.ndarray
+    high: np.ndarray
+    full: np.ndarray
+
+    @staticmethod
+    def around(splits: Splits, boxes: pd.DataFrame, k: int) -> Blocks:
+        nodes = len(splits.feature)
+        low, high = np.full((nodes, 2), np.inf), np.full((nodes, 2), -np.inf)
+        count, full = np.zeros(nodes, dtype=np.int64), np.arange(nodes)
+        low[boxes.block], high[boxes.block] = boxes[["minx", "miny"]], boxes[["maxx", "maxy"]]
+        count[boxes.block] = boxes["n"]
+        inner = np.flatnonzero(splits.feature >= 0)
+        for node in inner[::-1]:  # a node comes after its parent
+            sides = [splits.left[node], splits.right[node]]
+            low[node], high[node] = low[sides].min(axis=0), high[sides].max(axis=0)
+            count[node] = count[sides].sum()
+        for node in inner:
+            for side in (splits.left[node], splits.right[node]):
+                full[side] = side if count[side] >= k else full[node]
+        return Blocks(splits, low, high, full)
+
+    def farthest(self, block: int, points: np.ndarray) -> np.ndarray:
+        """A distance within which each point has k references, if there are so many."""
+        node = self.full[block]
+        corner = np.maximum(np.abs(points - self.low[node]), np.abs(points - self.high[node]))
+        return np.sqrt((corner ** 2).sum(axis=1))
+
+    def reached(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """(block, rows) of the points that have the block's box within their reach."""
+        waiting = [(0, np.arange(len(points)))]
+        while waiting:
+            node, rows = waiting.pop()
+            gap = np.maximum(self.low[node] - points[rows], points[rows] - self.high[node]).clip(0)
+            rows = rows[np.sqrt((gap ** 2).sum(axis=1)) <= reach[rows]]
+            if len(rows) and self.splits.feature[node] < 0:
+                yield int(node), rows
+            elif len(rows):
+                waiting += [(self.splits.left[node], rows), (self.splits.right[node], rows)]
+
+
+def nearest(points: np.ndarray, members: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(row, member, distance, rank) of the k members nearest each point, ties to the earlier one."""
+    parts = []
+    step = max(1, CELLS // len(members))
+    for at in range(0, len(points), step):
+        apart = distances(points[at:at + step], members)
+        last = np.partition(apart, k - 1, axis=1)[:, k - 1:k] if len(members) > k else np.inf
+        row, member = np.nonzero(apart <= last)
+        far = apart[row, member]
+        order = np.lexsort((member, far, row))
+        row, member, far = row[order], member[order], far[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
+        best = rank <= k
+        parts.append((row[best] + at, member[best], far[best], rank[best]))
+    return tuple(np.concatenate(columns) for columns in zip(*parts))
+
+
+def _block_of(tree, x: str, y: str) -> Column:
+    @F.pandas_udf("int")
+    def block(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        return pd.Series(tree.value.leaf_of(np.column_stack([xs, ys])).astype("int32"))
+
+    return block(x, y)
+
+
+def _side_by_side(queries: DataFrame, refs: DataFrame, look: Callable, schema: T.StructType) -> DataFrame:
+    """``look(queries, references)`` for every block, in pieces where it has many queries."""
+    pieces = F.broadcast(queries.groupBy("block").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(PIECE_ROWS)).cast("int").alias("pieces")))
+    dealt = queries.join(pieces, "block").withColumn(
+        "piece", F.pmod(F.xxhash64("qid"), F.col("pieces")).cast("int")).drop("pieces")
+    copied = refs.join(pieces, "block").withColumn(
+        "piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces")
+    return (dealt.groupBy("block", "piece").cogroup(copied.groupBy("block", "piece"))
+            .applyInPandas(look, schema))
+
+
+def knn_join(queries: DataFrame, refs: DataFrame, k: int = 10, payload: tuple[str, ...] = (),
+             exact: bool = True, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The k nearest references of each query.
 
-    With ``exact=False`` the descent follows, at every level, only the nearest
-    cells that together hold k references, and the answer is the k best of the
-    finest such cells: an approximate answer at a bounded number of candidate
-    cells per query, whose neighbours are real references at distances no
-    smaller than the true ones.
+    With ``exact=False`` a query looks into its own block only: an approximate answer from
+    one comparison per query, whose neighbours are real references at distances no smaller
+    than the true ones.
 
     ``queries`` has ``qid`` (unique), ``qx``, ``qy``; ``refs`` has ``rid`` (unique,
     orderable), ``rx``, ``ry`` and the ``payload`` columns. Rows with a null
@@ -155,67 +157,70 @@ def knn_join(queries: DataFrame, refs: DataFrame, k: int = 10,
          .where(F.col("qx").isNotNull() & F.col("qy").isNotNull()))
     r = (refs.select("rid", F.col("rx").cast("double"), F.col("ry").cast("double"), *payload)
          .where(F.col("rx").isNotNull() & F.col("ry").isNotNull()))
-    r = thin_duplicates(r, k).checkpoint(eager=True)
-    rs = r.agg(F.count(F.lit(1)), F.min("rx"), F.max("rx"), F.min("ry"), F.max("ry")).first()
-    qs = q.agg(F.min("qx"), F.max("qx"), F.min("qy"), F.max("qy")).first()
-    out_cols = ["qid", "rank", "rid", "distance", *payload]
-    if not rs[0] or qs[0] is None:
-        return q.join(r, F.lit(False)).select(
-            "qid", F.lit(0).alias("rank"), "rid", F.lit(0.0).alias("distance"), *payload)
-    x0, y0 = min(rs[1], qs[0]), min(rs[3], qs[2])
-    extent = max(max(rs[2], qs[1]) - x0, max(rs[4], qs[3]) - y0, 1e-9)
-    side = _finest_side(r, k, x0, y0, extent, rs[0])
-    levels = 0
-    while side * (4 ** levels) < extent:
-        levels += 1
-    # References keyed and laid out by finest cell: the summaries and the two
-    # final joins read them without another shuffle of the large side.
-    r = (_fine_cells(r, "rx", "ry", x0, y0, side, ("cx", "cy"))
-         .repartition("cx", "cy").checkpoint(eager=True))
-    trees = _summaries(r, levels)
-
-    # Every point's top-level id is 0 or 1 in each axis, so the 3x3 block
-    # around it holds every occupied top-level cell.
-    top = _fine_cells(q, "qx", "qy", x0, y0, side, ("_fx", "_fy"))
-    offs = F.explode(F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"))
-                               for a, b in OFFSETS])).alias("o")
-    pairs = (top.select("qid", "qx", "qy", offs,
-                        F.shiftright("_fx", SHIFT * levels).alias("_tx"),
-                        F.shiftright("_fy", SHIFT * levels).alias("_ty"))
-             .select("qid", "qx", "qy", (F.col("_tx") + F.col("o.dx")).alias("cx"),
-                     (F.col("_ty") + F.col("o.dy")).alias("cy"))
-             .join(trees[levels].drop("pcx", "pcy"), ["cx", "cy"]))
-    cell_cols = ["qid", "qx", "qy", "cx", "cy", "n", "near", "far"]
-    for level in range(levels, -1, -1):
-        pairs = _with_reach(pairs)
-        pairs = (_prune_exact(pairs, k) if exact else _nearest_cells(pairs, k)).select(*cell_cols)
-        if level == 0:
-            break
-        children = trees[level - 1].withColumnsRenamed({"cx": "_ccx", "cy": "_ccy"})
-        pairs = (pairs.select("qid", "qx", "qy", F.col("cx").alias("pcx"), F.col("cy").alias("pcy"))
-                 .join(children, ["pcx", "pcy"])
-                 .select("qid", "qx", "qy", F.col("_ccx").alias("cx"), F.col("_ccy").alias("cy"),
-                         "n", "minx", "maxx", "miny", "maxy"))
-        if level % 3 == 0:
-            pairs = pairs.checkpoint(eager=True)
-    pairs = pairs.checkpoint(eager=True)
-
-    def compare(cells: DataFrame, *extra: str) -> DataFrame:
-        return (cells.select("qid", "qx", "qy", "cx", "cy", *extra).join(r, ["cx", "cy"])
-                .withColumn("distance", _dist(F.col("qx"), F.col("qy"), F.col("rx"), F.col("ry"))))
-
-    first = _top_k(compare(_nearest_cells(pairs, k)), k)
-    if not exact:
-        return first.select(*out_cols)
-    # The k-th distance among the nearest cells bounds the answer; a query with
-    # fewer than k references in reach has no bound and compares all of them.
-    bounds = first.groupBy("qid").agg(
-        F.when(F.count(F.lit(1)) >= k, F.max("distance")).alias("_bound"))
-    reach = (pairs.join(bounds, "qid", "left")
-             .where(F.col("_bound").isNull() | (F.col("near") <= _slack(F.col("_bound")))))
-    found = compare(reach, "_bound").where(F.col("_bound").isNull()
-                                 | (F.col("distance") <= _slack(F.col("_bound"))))
-    return _top_k(found, k).select(*out_cols)
+    r = _stored(thin_duplicates(r, k), "references")
+    count, context = r.count(), r.sparkSession.sparkContext
+    blocks = min(ceil(count / block_rows), MOST_BLOCKS)
+    share = min(1.0, SAMPLE_PER_BLOCK * blocks / max(count, 1))
+    drawn = F.pmod(F.xxhash64("rx", "ry"), F.lit(1 << 30)) <= share * (1 << 30)
+    sample = r.where(drawn).select("rx", "ry").toPandas().to_numpy(float)
+    splits = middle_splits(sample if len(sample) else np.zeros((1, 2)), blocks)
+    tree = context.broadcast(splits)
+    r = r.withColumn("block", _block_of(tree, "rx", "ry"))
+    q = _stored(q.withColumn("block", _block_of(tree, "qx", "qy")), "queries")
+    boxes = r.groupBy("block").agg(
+        F.count(F.lit(1)).alias("n"), F.min("rx").alias("minx"), F.max("rx").alias("maxx"),
+        F.min("ry").alias("miny"), F.max("ry").alias("maxy")).toPandas()
+    shared = context.broadcast(Blocks.around(splits, boxes, k))
+    taken = ["rid", *payload]
+
+    def found(near: pd.DataFrame, members: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame, tuple]:
+        members = members.sort_values("rid")
+        points = near[["qx", "qy"]].to_numpy(float)
+        return points, members, nearest(points, members[["rx", "ry"]].to_numpy(float), k)
+
+    def own_block(near: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        if near.empty or members.empty:
+            return pd.DataFrame({name: [] for name in first_schema.names})
+        points, members, (row, member, far, rank) = found(near, members)
+        own = int(near.block.iloc[0])
+        reach = shared.value.farthest(own, points)
+        reach[row[rank == k]] = far[rank == k]
+        # A hair more, so that rounding never drops an equal distance.
+        visits = list(shared.value.reached(points, reach * (1 + 1e-12))) if exact or len(members) < k else []
+        goes_on = np.zeros(len(points), dtype=bool)
+        for block, rows in visits:
+            goes_on[rows] |= block != own
+        visits = [(block, rows[goes_on[rows]]) for block, rows in visits]
+        done = ~goes_on[row]
+        again = np.concatenate([rows for _, rows in visits] or [row[:0]])
+        target = np.repeat([block for block, _ in visits], [len(rows) for _, rows in visits]).astype(int)
+        # Where a query goes on, the columns of the references mean nothing.
+        fill = np.zeros(len(again), dtype=int)
+        result = members[taken].take(np.concatenate([member[done], fill])).reset_index(drop=True)
+        at = np.concatenate([row[done], again])
+        return result.assign(
+            qid=near.qid.to_numpy()[at], qx=points[at, 0], qy=points[at, 1],
+            rank=np.concatenate([rank[done], fill]), distance=np.concatenate([far[done], fill]),
+            block=np.concatenate([np.full(done.sum(), DONE), target]))[first_schema.names]
+
+    def any_block(near: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        if near.empty or members.empty:
+            return pd.DataFrame({name: [] for name in next_schema.names})
+        _, members, (row, member, far, _) = found(near, members)
+        return members[taken].take(member).reset_index(drop=True).assign(
+            qid=near.qid.to_numpy()[row], distance=far)[next_schema.names]
+
+    next_schema = T.StructType([q.schema["qid"], T.StructField("distance", T.DoubleType()),
+                                *[r.schema[name] for name in taken]])
+    first_schema = T.StructType([*next_schema, q.schema["qx"], q.schema["qy"],
+                                 T.StructField("rank", T.IntegerType()), q.schema["block"]])
+    columns = ["qid", "rank", "rid", "distance", *payload]
+    first = _stored(_side_by_side(q, r, own_block, first_schema), "neighbours")
+    going_on = first.where(F.col("block") != DONE).select("qid", "qx", "qy", "block")
+    best = Window.partitionBy("qid").orderBy("distance", "rid")
+    others = (_side_by_side(going_on, r, any_block, next_schema)
+              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
+    return first.where(F.col("block") == DONE).select(*columns).union(others.select(*columns))
 
 
 def majority_vote(neighbours: DataFrame, label: str = "is_fraud", k: int = 10) -> DataFrame:
