@@ -72,6 +72,20 @@ def test_single_run_jobs(spark, small_dir):
         assert_same_rows(df, small_dir, jobs.FINAL_SQL[name])
 
 
+def test_histogram_without_small_joins(spark, small_dir):
+    # As for long inputs: no side of a join is taken for small, and some partitions have no bin.
+    changed = {"spark.sql.shuffle.partitions": "70", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        df = jobs.streaming_amount_histogram(spark, small_dir)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert_same_rows(df, small_dir, jobs.STREAMING_AMOUNT_HISTOGRAM_SQL)
+
+
 def test_exploration_report(spark, small_dir):
     from txnscope.plans import report
     index = {r.dataset: r.n_rows for r in report.fraud_exploration_report(spark, small_dir).collect()}

@@ -181,11 +181,16 @@ def histogram_stream(spark: SparkSession, landing_dir: str, folders: StreamFolde
     sink = folders.sink
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        edges = batch.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
-        full = (edges.join(batch, "bin", "left")
+        # Empty bins are added, not joined: a join skips parts of the batch without bins, and
+        # the state of parts that nobody reads is not saved.
+        empty = batch.sparkSession.range(bins).select(
+            F.col("id").cast("int").alias("bin"), F.lit(0).cast("bigint").alias("Total_trans"),
+            F.lit(0).cast("bigint").alias("Total_fraud"))
+        full = (batch.unionByName(empty).groupBy("bin")
+                .agg(F.sum("Total_trans").alias("Total_trans"),
+                     F.coalesce(F.sum("Total_fraud"), F.lit(0)).cast("bigint").alias("Total_fraud"))
                 .select((F.col("bin") * F.lit(width)).cast("int").alias("Amount_bins"),
-                        F.coalesce("Total_trans", F.lit(0)).cast("bigint").alias("Total_trans"),
-                        F.coalesce("Total_fraud", F.lit(0)).cast("bigint").alias("Total_fraud"))
+                        "Total_trans", "Total_fraud")
                 .withColumn("Perc", F.coalesce(
                     F.try_divide(F.col("Total_fraud").cast("double"),
                                  F.col("Total_trans").cast("double")) * F.lit(100.0),
