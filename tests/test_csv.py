@@ -6,7 +6,9 @@ import csv
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from txnscope.operators.ingest import typed_transactions
 from txnscope.plans import preparation as prep
 from txnscope.sources.csv import read_checked_csv, read_transactions_csv
 
@@ -59,3 +61,10 @@ def test_unreadable_numbers_are_set_aside_with_their_text(spark, tmp_path):
     assert sorted((r.field, r.raw_value) for r in bad) == [
         ("amt", "1,5 $"), ("rownum", "!"), ("rownum", "?"), ("trans_date_trans_time", "never"),
         ("zip", "12x")]
+
+
+def test_each_record_is_parsed_once(spark, tmp_path):
+    _write(tmp_path / "one.csv", [[1, "2024-01-02 3:04:05", 2.5, "a", "", 123, 0, "b"]])
+    lines = read_checked_csv(spark, str(tmp_path)).withColumn("source", F.lit("train"))
+    plan = typed_transactions(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1
