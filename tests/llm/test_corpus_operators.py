@@ -226,16 +226,29 @@ def test_pipeline_keeps_the_columns_and_mixes_what_is_left(spark, odd_dir):
     assert result.agg(F.sum("taken")).first()[0] > 0
 
 
-def test_leaks_in_words_outside_the_sample_are_found(spark, monkeypatch):
-    """Twenty items in words of their own, and a sample of about one document in a hundred."""
+def test_leaks_in_words_outside_the_sample_are_found(spark):
+    """Twenty items in words of their own, each in one document of 1,500."""
     rng = random.Random(12)
     common = [made_up_text(rng, 1) for _ in range(2000)]
     texts = [" ".join(rng.choices(common, k=160)) for _ in range(1500)]
     items = [" ".join("".join(rng.choices("pqrstuvwxyz", k=7)) for _ in range(30)) for _ in range(20)]
     for at, item in enumerate(items):
         texts[at * 50] += f" {item} {texts[at]}"
-    monkeypatch.setattr(benchmark_leaks, "SAMPLE_PASSAGES", 75)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = docs.select("doc_id", F.inline(benchmark_leaks.found_leaks(docs, benchmark))).collect()
     assert {(at * 50, at) for at in range(20)} <= {(r.doc_id, r.item_id) for r in found}
+
+
+def test_latent_space_does_not_depend_on_a_choice_of_documents(spark):
+    """Both tables have the same words in the same passages, in another order."""
+    words = [F.concat(F.lit(f"w{i}x"), (F.col("id") * (2 * i + 1) % (50 + 7 * i)).cast("string")) for i in range(8)]
+    docs, turned = [spark.range(30_000).select(F.concat_ws(" ", *order).alias("text"))
+                    for order in (words, words[::-1])]
+    items = [(at, " ".join(f"w{i}x{at + i}" for i in range(8))) for at in range(30)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+    one, other = [benchmark_leaks.fit_latent_space(rows, benchmark).basis for rows in (docs, turned)]
+    held = np.flatnonzero(np.abs(one).sum(axis=1))
+    assert len(held) and not np.delete(other, held, axis=0).any()
+    # Directions may turn, closeness may not.
+    assert np.allclose(one[held] @ one[held].T, other[held] @ other[held].T, atol=1e-3 * np.abs(one).max() ** 2)

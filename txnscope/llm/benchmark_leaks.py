@@ -1,8 +1,8 @@
 """Benchmark passages inside training documents, paraphrases included.
 
-Passages become TF-IDF vectors over hashed words. A randomised SVD, whose products tasks
-add up, gives a small latent space in which overlapping windows of every document are
-compared with every benchmark item. Close windows are candidates; the longest common
+Passages become TF-IDF vectors over hashed words, weighted by all documents. A randomised
+SVD of the whole benchmark, whose products tasks add up, gives a small latent space in which
+overlapping windows of every document are compared with every benchmark item. Close windows are candidates; the longest common
 subsequence of words decides, with a check for the answer's words where an answer is given.
 """
 
@@ -21,10 +21,9 @@ from txnscope.llm.storage import array_sum, written
 
 BUCKETS = 1 << 15       # of hashed words
 RANK = 64
-PASSES = 3              # of the randomised SVD over its sample
+PASSES = 3              # of the randomised SVD over the benchmark
 PASSAGE = 32            # words in a passage of the statistics
 STEP = 8                # words between the starts of neighbouring windows
-SAMPLE_PASSAGES = 20_000
 ITEMS_AT_ONCE = 20_000  # benchmark items that one pass over the documents looks for
 CLOSE = 0.4             # least cosine of a candidate; less in windows of under six steps,
                         # where the words around a short item weigh more
@@ -75,27 +74,11 @@ def orthonormal(columns: np.ndarray) -> np.ndarray:
     return columns @ turns.astype(np.float32)
 
 
-def with_unseen_words(basis: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The basis with a random direction for each wanted bucket that the sample did not hold.
-
-    Such a word says nothing about meaning, but texts that share it still come close.
-    """
-    sizes = np.linalg.norm(basis, axis=1)
-    unseen = (sizes == 0) & wanted
-    if not sizes.any() or not unseen.any():
-        return basis
-    directions = np.random.default_rng(7).standard_normal((unseen.sum(), basis.shape[1]), dtype=np.float32)
-    directions *= np.median(sizes[sizes > 0]) / np.linalg.norm(directions, axis=1, keepdims=True)
-    basis[unseen] = directions
-    return basis
-
-
 def fit_latent_space(docs: DataFrame, benchmark: DataFrame) -> LatentSpace:
-    """Word frequencies over all documents, and the SVD of a bounded sample of passages.
+    """Word frequencies over all documents, and the SVD of all passages of the benchmark.
 
-    The sample holds about ``SAMPLE_PASSAGES`` passages, from documents drawn by the hash of
-    their text. Words of the benchmark outside it get random coordinates. What reaches the
-    driver has a fixed size.
+    Words that no item holds have no coordinates, so they neither bring a text closer to an
+    item nor move it away. What reaches the driver has a fixed size.
     """
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(BUCKETS + 1)
@@ -108,12 +91,10 @@ def fit_latent_space(docs: DataFrame, benchmark: DataFrame) -> LatentSpace:
     texts = docs.select("text").where("text IS NOT NULL")
     seen = array_sum(texts, frequencies, BUCKETS + 1)
     weights = np.log((1 + seen[-1]) / (1 + seen[:-1])).astype(np.float32)
-    rate = min(1.0, SAMPLE_PASSAGES / max(seen[-1], 1))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < rate * (1 << 20)
-    sample = written(texts.where(drawn).distinct().coalesce(8), "passage-sample")
+    items = written(benchmark.select("text").where("text IS NOT NULL").distinct(), "benchmark-texts")
 
     def products(basis: np.ndarray, inner: bool):
-        """Adds up A'(A basis), or (A basis)'(A basis), A being the TF-IDF rows of the sample."""
+        """Adds up A'(A basis), or (A basis)'(A basis), A being the TF-IDF rows of the items."""
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = np.zeros((RANK if inner else BUCKETS, RANK), dtype=np.float32)
             for texts in (part for frame in batches
@@ -136,13 +117,12 @@ def fit_latent_space(docs: DataFrame, benchmark: DataFrame) -> LatentSpace:
 
     basis = np.random.default_rng(5).standard_normal((BUCKETS, RANK), dtype=np.float32)
     for _ in range(PASSES):
-        basis = orthonormal(array_sum(sample, products(basis, False), BUCKETS * RANK, np.float32)
+        basis = orthonormal(array_sum(items, products(basis, False), BUCKETS * RANK, np.float32)
                             .reshape(BUCKETS, RANK))
-    inner = array_sum(sample, products(basis, True), RANK * RANK, np.float32).reshape(RANK, RANK)
+    inner = array_sum(items, products(basis, True), RANK * RANK, np.float32).reshape(RANK, RANK)
     values, turns = np.linalg.eigh(inner)
     turns /= np.sqrt(np.maximum(values, 1e-6 * max(values[-1], 1e-12)))
-    items = array_sum(benchmark.select("text").where("text IS NOT NULL"), frequencies, BUCKETS + 1)
-    return LatentSpace(with_unseen_words(basis @ turns, items[:-1] > 0) * weights[:, None].astype(np.float32))
+    return LatentSpace((basis @ turns * weights[:, None]).astype(np.float32))
 
 
 def common_in_order(item: list[int], words: list[int]) -> int:
