@@ -79,3 +79,18 @@ def test_tree_of_one_class_and_of_no_rows(spark, tmp_path):
         assert tree.predictions(rows.limit(0), "features").count() == 0
     with pytest.raises(ValueError):
         trees.fit_tree(rows.limit(0), "features", "is_fraud", f"{tmp_path}/none")
+
+
+def test_rows_of_one_leaf_are_not_gathered_to_find_its_subtree(spark, tmp_path):
+    x = np.arange(60)[:, None].astype(float)
+    rows = _table(spark, x, np.arange(60) % 2)
+    tree = trees.fit_tree(rows, "features", "is_fraud", f"{tmp_path}/tree")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as for tables too large to send around unasked
+    try:
+        plan = tree.predictions(rows, "features")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    # Only the few sizes of the leaves may meet the subtrees by a shuffle.
+    assert not [line for line in plan.splitlines() if "SortMergeJoin [_leaf" in line]

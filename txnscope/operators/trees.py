@@ -213,8 +213,11 @@ class FraudTree:
         folder = new_work_dir(spark, "tree-rows")
         placed_rows(rows, features, self.top, "_leaf", "_class").write.mode("overwrite").parquet(folder)
         placed = spark.read.parquet(folder)
-        sizes = (placed.groupBy("_leaf").agg(F.ceil(F.count("*") / LEAF_ROWS).cast("int").alias("_pieces"))
-                 .join(self.below.select(F.col("leaf").alias("_leaf")), "_leaf"))
+        # There are no more of them than leaves of the top, which every task has anyway. Sent to
+        # the rows, they leave a leaf with very many rows spread over all tasks.
+        leaves = F.broadcast(self.below.select(F.col("leaf").alias("_leaf")))
+        sizes = F.broadcast(placed.groupBy("_leaf").agg(
+            F.ceil(F.count("*") / LEAF_ROWS).cast("int").alias("_pieces")).join(leaves, "_leaf"))
         piece = F.pmod(F.xxhash64(*rows.columns), "_pieces").cast("int")
         mixed = placed.join(sizes, "_leaf").withColumn("_piece", piece)
         subtrees = self.below.join(sizes.toDF("leaf", "pieces"), "leaf").withColumn(
@@ -232,7 +235,7 @@ class FraudTree:
         rows_columns = rows.columns
         deep = (mixed.groupBy("_leaf", "_piece")
                 .cogroup(subtrees.groupBy("leaf", "piece")).applyInArrow(judged, kind))
-        flat = (placed.join(self.below.select(F.col("leaf").alias("_leaf")), "_leaf", "left_anti")
+        flat = (placed.join(leaves, "_leaf", "left_anti")
                 .select(*rows.columns, F.col("_class").alias(name)))
         return flat.union(deep)
 
