@@ -70,6 +70,23 @@ def test_near_copies_with_spread_out_edits_are_found(spark):
     assert len(set(found.values())) >= 240
 
 
+def test_near_copies_among_unrelated_texts_with_a_common_passage(spark, monkeypatch):
+    """Copies that share no word sequence but those of a passage which many texts hold."""
+    monkeypatch.setattr(near_copies, "PIECE_ROWS", 16)
+    rng = np.random.default_rng(3)
+    passage = [f"common{i}" for i in range(120)]
+    texts = []
+    for i in range(40):
+        own = [f"w{n}" for n in rng.integers(0, 1 << 40, 80)]
+        texts.append(own)
+        if i < 8:  # every fourth word differs: a tenth of the whole text
+            texts.append([word if n % 4 else f"{word}x" for n, word in enumerate(own)])
+    docs = spark.createDataFrame([(i, " ".join(passage + own)) for i, own in enumerate(texts)],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(docs).collect()}
+    assert found == {i: i - 1 if i < 16 and i % 2 else i for i in range(len(texts))}
+
+
 def test_near_copies_form_their_groups(corpus):
     rows = near_copies.near_copy_groups(corpus).collect()
     groups = {r.doc_id: r.group_id for r in rows}

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnscope.llm.codepoints import hashed_words, row_groups
@@ -25,6 +25,7 @@ PER_BAND = 1       # sketches in a band
 BANDS = 64         # nine of ten texts with a fifth of their words changed still meet
 SIMILAR = 0.8      # least share of words that an alignment keeps
 BLOCK = 4096       # sequences hashed at once
+PIECE_ROWS = 512   # texts of one bucket that meet as many others in one block
 
 _rng = np.random.default_rng(11)
 FACTORS = _rng.integers(0, 1 << 31, BANDS * PER_BAND, dtype=np.uint32) * 2 + 1
@@ -186,20 +187,87 @@ def confirmed(pairs: DataFrame, prints: DataFrame, similar: float) -> DataFrame:
             .where(aligned("words_a", "words_b")).select("a", "b"))
 
 
+def block_links(words: list[np.ndarray], roots: np.ndarray, piece: np.ndarray, bands: list[set[int]],
+                band: int, similar: float) -> Iterator[tuple[int, int]]:
+    """Links (row, row) that join all texts of a block that are similar but in different groups.
+
+    Only texts of two different pieces are compared, or all if there is a single piece. A
+    pair that meets in several ``bands`` is aligned in the lowest one only. Groups that a
+    link has joined need no further comparison. Words that two texts do not
+    share cost an edit each, so most pairs are ruled out by their counts of hashed words,
+    first in a few bins, then in many.
+    """
+    order = np.argsort([len(w) for w in words], kind="stable")
+    sizes = np.array([len(words[i]) for i in order])
+    counts = [np.stack([np.bincount(words[i] >> 16 - bits, minlength=1 << bits).clip(max=1 << 14).astype(np.int16)
+                        for i in order]) for bits in (8, 12)]
+    group, piece, single = roots[order].copy(), piece[order], piece.min() == piece.max()
+    most = ((1 - similar) * sizes + 1e-9).astype(np.int64)
+    for at in range(len(order) - 1):
+        end = np.searchsorted(sizes - most, sizes[at], side="right")
+        others = np.arange(at + 1, max(end, at + 1))
+        others = others[(group[others] != group[at]) & (single | (piece[others] != piece[at]))]
+        for bins in counts:
+            apart = np.abs(bins[others] - bins[at]).sum(axis=1) + sizes[others] - sizes[at]
+            others = others[apart <= 2 * most[others]]
+        for other in others:
+            a, b = int(order[at]), int(order[other])
+            if (group[other] != group[at] and band == min(bands[a] & bands[b])
+                    and are_similar(words[a], words[b], similar)):
+                group[group == group[other]] = group[at]
+                yield a, b
+
+
+def crowd_links(crowds: DataFrame, groups: DataFrame, prints: DataFrame, similar: float) -> DataFrame:
+    """Links (a, b) between texts of different groups that meet in a bucket.
+
+    ``crowds`` has the key and band of texts. Those of a bucket are dealt into pieces, and
+    every two pieces meet in a block of bounded size, so that a crowded bucket is spread
+    over many tasks. No pair of texts becomes a row unless it is a link.
+    """
+    placed = written(crowds.join(groups.select(F.col("node").alias("key"), "root"), "key", "left")
+                     .select("key", "band", F.coalesce("root", "key").alias("root")), "crowd-groups")
+    pieces = F.ceil(F.count("*") / PIECE_ROWS).cast("int")
+    mixed = written(placed.groupBy("band").agg(
+        F.min("root").alias("one"), F.max("root").alias("other"), pieces.alias("pieces"),
+        F.count("*").alias("n")).where("one != other").select("band", "pieces", "n"), "mixed-buckets")
+    tasks = (mixed.agg(F.sum(F.col("n") * F.col("pieces"))).first()[0] or 0) // (4 * PIECE_ROWS) + 1
+    piece = F.pmod(F.xxhash64("key"), "pieces").cast("int")
+    every = F.collect_list("band").over(Window.partitionBy("key"))
+    blocks = (placed.join(mixed, "band").withColumn("piece", piece).withColumn("bands", every)
+              .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+              .select("key", "root", "piece", "band", "bands", F.xxhash64(
+                  "band", F.least("piece", "met"), F.greatest("piece", "met")).alias("block"))
+              .join(prints, "key"))
+
+    def linked(frame: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, block in frame.groupby("block"):
+            words = [np.frombuffer(packed, dtype=np.uint16) for packed in block.words]
+            keys = block.key.tolist()
+            found += [(keys[a], keys[b]) for a, b in block_links(
+                words, pd.factorize(block.root)[0], block.piece.to_numpy(),
+                [set(bands.tolist()) for bands in block.bands], block.band.iloc[0], similar)]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return blocks.groupBy(F.pmod("block", F.lit(tasks))).applyInPandas(linked, "a binary, b binary")
+
+
 def near_copy_roots(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """(key, root) of the texts that have near copies; equal roots mean one group.
 
-    Within a band's bucket every text is compared with two representatives, not with every
-    other, so a group of any size costs a few comparisons per text. First comes the pair
-    that shares the most bands. Pairs that end up in one group need no comparison; all
-    others get one.
+    Within a band's bucket every text is first compared with two representatives, so a group
+    of any size comes together in a few comparisons per text. First comes the pair that
+    shares the most bands. Then the texts of a bucket that are still in different groups are
+    compared with each other. Pairs that end up in one group need no comparison; all others
+    get one.
     """
     members = written(sketched(docs), "sketch-bands")
     leaders = written(members.groupBy("band").agg(
         F.min("key").alias("first"), F.max("key").alias("last")).where("first != last"), "leaders")
+    met = written(members.join(leaders, "band"), "met-leaders")
     pairs = written(
-        members.join(leaders, "band")
-        .select("key", F.explode(F.array("first", "last")).alias("leader")).where("key != leader")
+        met.select("key", F.explode(F.array("first", "last")).alias("leader")).where("key != leader")
         .groupBy(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b"))
         .agg(F.count("*").alias("shared")), "candidate-pairs")
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
@@ -212,8 +280,12 @@ def near_copy_roots(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     tried = best.select("a", "best.b")
     open_pairs = written(pairs.select("a", "b").join(a, "a", "left").join(b, "b", "left").where(apart)
                          .select("a", "b").join(tried, ["a", "b"], "left_anti"), "open-pairs")
-    links = confirmed(open_pairs, prints, similar).union(groups)
-    return connected_components(links).select(F.col("node").alias("key"), "root")
+    groups = written(connected_components(confirmed(open_pairs, prints, similar).union(groups)), "near-groups")
+    others = met.where("key != first AND key != last").select("key", "band")
+    links = written(crowd_links(others, groups, prints, similar), "crowd-links")
+    if not links.isEmpty():
+        groups = connected_components(links.union(groups))
+    return groups.select(F.col("node").alias("key"), "root")
 
 
 def near_copy_groups(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
