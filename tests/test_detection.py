@@ -48,6 +48,15 @@ def test_a_score_does_not_depend_on_the_other_rows(spark, mid_dir, fitted):
         assert row == whole[row.line_no]
 
 
+def test_scoring_can_leave_out_columns_that_nobody_asks_for(spark, mid_dir, fitted):
+    detectors = d.Detectors.load(spark, fitted)
+    rows = d.later_payments(spark, mid_dir).where("line_no % 37 = 0")
+    few = detectors.score(rows, ["line_no"])
+    assert few.columns == ["line_no", *d.SCORES]
+    assert sorted(few.collect(), key=str) == sorted(
+        detectors.score(rows).select("line_no", *d.SCORES).collect(), key=str)
+
+
 def test_only_unknown_or_missing_inputs_have_no_score(spark, mid_dir, fitted):
     some = d.later_payments(spark, mid_dir).where(F.col("category").isNotNull()).limit(40)
     odd = some.unionByName(some.withColumn("category", F.lit("made-up category"))).unionByName(

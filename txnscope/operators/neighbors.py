@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from txnscope.operators.splits import Splits
 from txnscope.operators.vector_neighbors import distances, middle_splits
-from txnscope.session import new_work_dir
+from txnscope.session import stored
 
 BLOCK_ROWS = 1024      # references in a block, until there are MOST_BLOCKS of them
 MOST_BLOCKS = 1 << 15  # the boxes of all blocks go to every task
@@ -47,13 +47,6 @@ def thin_duplicates(refs: DataFrame, k: int) -> DataFrame:
     return refs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once in the shared folder, packed by column, for several readers."""
-    path = f"{new_work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @dataclass
 class Blocks:
     """The search tree of the references; its leaves are the blocks.
@@ -157,7 +150,7 @@ def knn_join(queries: DataFrame, refs: DataFrame, k: int = 10, payload: tuple[st
          .where(F.col("qx").isNotNull() & F.col("qy").isNotNull()))
     r = (refs.select("rid", F.col("rx").cast("double"), F.col("ry").cast("double"), *payload)
          .where(F.col("rx").isNotNull() & F.col("ry").isNotNull()))
-    r = _stored(thin_duplicates(r, k), "references")
+    r = stored(thin_duplicates(r, k), "references")
     count, context = r.count(), r.sparkSession.sparkContext
     blocks = min(ceil(count / block_rows), MOST_BLOCKS)
     share = min(1.0, SAMPLE_PER_BLOCK * blocks / max(count, 1))
@@ -166,7 +159,7 @@ def knn_join(queries: DataFrame, refs: DataFrame, k: int = 10, payload: tuple[st
     splits = middle_splits(sample if len(sample) else np.zeros((1, 2)), blocks)
     tree = context.broadcast(splits)
     r = r.withColumn("block", _block_of(tree, "rx", "ry"))
-    q = _stored(q.withColumn("block", _block_of(tree, "qx", "qy")), "queries")
+    q = stored(q.withColumn("block", _block_of(tree, "qx", "qy")), "queries")
     boxes = r.groupBy("block").agg(
         F.count(F.lit(1)).alias("n"), F.min("rx").alias("minx"), F.max("rx").alias("maxx"),
         F.min("ry").alias("miny"), F.max("ry").alias("maxy")).toPandas()
@@ -215,7 +208,7 @@ def knn_join(queries: DataFrame, refs: DataFrame, k: int = 10, payload: tuple[st
     first_schema = T.StructType([*next_schema, q.schema["qx"], q.schema["qy"],
                                  T.StructField("rank", T.IntegerType()), q.schema["block"]])
     columns = ["qid", "rank", "rid", "distance", *payload]
-    first = _stored(_side_by_side(q, r, own_block, first_schema), "neighbours")
+    first = stored(_side_by_side(q, r, own_block, first_schema), "neighbours")
     going_on = first.where(F.col("block") != DONE).select("qid", "qx", "qy", "block")
     best = Window.partitionBy("qid").orderBy("distance", "rid")
     others = (_side_by_side(going_on, r, any_block, next_schema)

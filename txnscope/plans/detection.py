@@ -19,7 +19,7 @@ from txnscope.plans import modelling, neighbors
 from txnscope.plans import preparation as prep
 from txnscope.plans import sqlparts as q
 from txnscope.plans.rules import test_lines
-from txnscope.session import new_work_dir
+from txnscope.session import new_work_dir, stored
 from txnscope.sources.tables import TRAIN
 
 CODED = ["category", "gender"]
@@ -45,12 +45,14 @@ class Detectors:
                          models.Network.load(spark, f"{folder}/network"),
                          trees.FraudTree.load(spark, f"{folder}/tree"))
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, kept: list[str] | None = None) -> DataFrame:
         """``rows`` with the network's probability and class and the tree's class.
 
         ``rows`` has the model's input columns. The three results are null where one of
-        these is null, or the category or gender did not occur in training.
+        these is null, or the category or gender did not occur in training. With ``kept``
+        only these columns of ``rows`` come back, and no others are written on the way.
         """
+        kept = kept or rows.columns
         known = F.lit(True)
         for name in CODED:
             known &= F.col(name).isin(self.levels[name])
@@ -61,13 +63,12 @@ class Detectors:
                           *[encode.one_hot(F.col(name), self.levels[name]) for name in CODED])
         scored = (rows.where(known).withColumn("_raw", vector)
                   .withColumn("_scores", fx.project(F.col("_raw"), self.pca))
-                  .withColumn("_vector", fx.standardise(F.col("_scores"), self.scaler))
-                  .drop("_raw", "_scores"))
+                  .select(*kept, fx.standardise(F.col("_scores"), self.scaler).alias("_vector")))
         scored = models.network_scores(self.network, scored, "_vector")
         scored = self.tree.predictions(scored, "_vector", "_tree").select(
-            *rows.columns, *[F.col(old).alias(new) for old, new in zip(
+            *kept, *[F.col(old).alias(new) for old, new in zip(
                 ("probability", "prediction", "_tree"), SCORES)])
-        unknown = rows.where(~known).select("*", F.lit(None).cast("double").alias(SCORES[0]), *[
+        unknown = rows.where(~known).select(*kept, F.lit(None).cast("double").alias(SCORES[0]), *[
             F.lit(None).cast("int").alias(name) for name in SCORES[1:]])
         return scored.union(unknown)
 
@@ -80,13 +81,12 @@ def fit_detectors(train: DataFrame, folder: str) -> None:
     """
     spark = train.sparkSession
     table, dictionary = prep.model_feature_table_of(train)
-    vectors = table.select(*modelling.KEY, encode.feature_array(table).alias("features"),
-                           "is_fraud").checkpoint(eager=True)
+    vectors = stored(table.select(*modelling.KEY, encode.feature_array(table).alias("features"),
+                                  "is_fraud"), "vectors")
     dictionary.write.parquet(f"{folder}/dictionary")
     pca = fx.fit_pca(vectors, "features", modelling.N_COMPONENTS)
     pca.save(spark, f"{folder}/pca")
-    components = vectors.withColumn("features", fx.project(F.col("features"), pca)).checkpoint(eager=True)
-    balanced, _ = modelling.rebalanced(components, folder)
+    balanced, _ = modelling.rebalanced(vectors, pca, folder)
     balanced = balanced.checkpoint(eager=True)
     network, _ = models.fit_network(balanced, "features", "is_fraud", modelling.EPOCHS)
     network.save(spark, f"{folder}/network")
@@ -109,7 +109,7 @@ def later_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers, fitted once on the train file and saved, judge the later test file."""
     detectors = Detectors.load(spark, fitted_folder(spark, data_dir))
-    return detectors.score(later_payments(spark, data_dir)).select(
+    return detectors.score(later_payments(spark, data_dir), ["line_no", "trans_num", "is_fraud"]).select(
         "line_no", "trans_num", *SCORES, "is_fraud")
 
 
@@ -119,7 +119,8 @@ def detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     They are compared on the payments that the classifiers can score.
     """
     detectors = Detectors.load(spark, fitted_folder(spark, data_dir))
-    scored = detectors.score(later_payments(spark, data_dir)).where(F.col(SCORES[0]).isNotNull())
+    scored = detectors.score(later_payments(spark, data_dir), ["line_no", "trans_ts", "amt", "is_fraud"]) \
+        .where(F.col(SCORES[0]).isNotNull())
     votes = neighbors.knn_classify(spark, data_dir).select("line_no", F.col("prediction").alias("vote"))
     return evaluation.detector_counts(scored.join(votes, "line_no", "left"), {
         "night_rule": rules.night_amount_flag(F.col("trans_ts"), F.col("amt")),

@@ -5,7 +5,7 @@ prepare and one-hot encode, reduce to 20 principal components (fitted on all
 rows, as published; ``pca_features_train_fit`` avoids that leak), split 70/15/15
 with seed 2, keep every fraud and at most 50,000 non-frauds of the train split,
 raise the smaller class with synthetic rows, standardise, then fit and evaluate.
-Intermediate tables are checkpointed to the shared checkpoint folder, which cuts
+Intermediate tables are written to the shared checkpoint folder, which cuts
 the lineage between the fits and lets a lost executor recompute one stage.
 """
 
@@ -20,7 +20,7 @@ from txnscope.functions.parsing import hour_of, month_of, weekday_of
 from txnscope.operators import features as fx
 from txnscope.operators import models, rebalance, rules, sampling, trees
 from txnscope.plans import preparation as prep
-from txnscope.session import new_work_dir
+from txnscope.session import new_work_dir, stored
 
 KEY = ["source", "line_no"]
 N_COMPONENTS = 20
@@ -37,7 +37,7 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     reading the written vectors spares each pass the parsing and the shuffle
     that removes replayed lines.
     """
-    return prep.feature_vectors(spark, data_dir).checkpoint(eager=True)
+    return stored(prep.feature_vectors(spark, data_dir), "vectors")
 
 
 def pca_features(spark: SparkSession, data_dir: str, k: int = N_COMPONENTS) -> DataFrame:
@@ -53,7 +53,7 @@ def pca_features_train_fit(spark: SparkSession, data_dir: str,
                            k: int = N_COMPONENTS) -> DataFrame:
     """Components fitted on the train split only and applied to every model row."""
     vecs = _vectors(spark, data_dir)
-    split = sampling.train_val_test_split(vecs, SPLIT_SEED, KEY).checkpoint(eager=True)
+    split = stored(sampling.train_val_test_split(vecs, SPLIT_SEED, KEY), "split")
     model = fx.fit_pca(split.where(F.col("split") == "train"), "features", k)
     model.save(spark, f"{new_work_dir(spark, 'pca')}/model")
     return split.select(*KEY, "split", fx.project(F.col("features"), model).alias("components"),
@@ -111,15 +111,18 @@ class BalancedSet:
     folder: str
 
 
-def rebalanced(train: DataFrame, folder: str, size: int = MAJORITY_SIZE,
+def rebalanced(train: DataFrame, pca: fx.PcaModel, folder: str, size: int = MAJORITY_SIZE,
                seed: int = SPLIT_SEED) -> tuple[DataFrame, fx.ScalerModel]:
-    """Undersampled and SMOTE-filled rows of the train components, and their saved scaler."""
+    """Undersampled and SMOTE-filled components of the train vectors, and their saved scaler.
+
+    The sample depends on the keys only, so no more than its rows are projected.
+    """
     reduced = sampling.undersample_majority(train, size, seed, KEY)
     # SMOTE reads its input several times (class sizes, neighbours, copies,
     # partners): the undersampled rows are written once.
-    reduced = reduced.withColumn(
-        "_row_id", F.col("line_no") * 2 + (F.col("source") == "test").cast("long")
-    ).checkpoint(eager=True)
+    reduced = reduced.withColumns({
+        "_row_id": F.col("line_no") * 2 + (F.col("source") == "test").cast("long"),
+        "features": fx.project(F.col("features"), pca)}).checkpoint(eager=True)
     balanced = (rebalance.smote(reduced, "features", "is_fraud", seed, id_col="_row_id")
                 .drop("_row_id").checkpoint(eager=True))
     scaler = fx.fit_scaler(balanced, "features")
@@ -138,17 +141,13 @@ def build_balanced_set(spark: SparkSession, data_dir: str, size: int = MAJORITY_
     vecs = _vectors(spark, data_dir)
     pca = fx.fit_pca(vecs, "features", N_COMPONENTS)
     pca.save(spark, f"{folder}/pca")
-    # The split depends on the keys only; projecting after it keeps the
-    # projection out of the split's counting passes.
-    split = (sampling.train_val_test_split(vecs, seed, KEY)
-             .select(*KEY, "split", fx.project(F.col("features"), pca).alias("features"),
-                     "is_fraud")
-             .checkpoint(eager=True))
-    balanced, scaler = rebalanced(split.where(F.col("split") == "train").drop("split"), folder,
+    split = stored(sampling.train_val_test_split(vecs, seed, KEY), "split")
+    balanced, scaler = rebalanced(split.where(F.col("split") == "train").drop("split"), pca, folder,
                                   size, seed)
     scaled_train = balanced.select(F.lit("train").alias("role"), *KEY, "synthetic", "features",
                                    "is_fraud")
-    held_out = split.where(F.col("split") != "train").select(
+    held_out = split.where(F.col("split") != "train").withColumn(
+        "features", fx.project(F.col("features"), pca)).select(
         F.col("split").alias("role"), *KEY, F.lit(False).alias("synthetic"),
         fx.standardise(F.col("features"), scaler).alias("features"), "is_fraud")
     scaled_train.unionByName(held_out).write.mode("overwrite").partitionBy("role") \

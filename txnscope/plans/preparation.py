@@ -16,7 +16,7 @@ from txnscope.operators.prepare import (distinct_lines, exploration_rows, model_
 from txnscope.operators.ranking import range_bucket, rank_bands
 from txnscope.operators.state_table import StateTable
 from txnscope.plans import sqlparts as q
-from txnscope.session import new_work_dir
+from txnscope.session import new_work_dir, stored
 from txnscope.sources.tables import (FILE_TABLES, RAW_COLUMNS, TEST, TRAIN, read_both, read_file,
                                      table_path)
 
@@ -277,7 +277,7 @@ def complete_model_rows(rows: DataFrame) -> DataFrame:
 def model_feature_table_of(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The numeric model table and the category/gender dictionary it used."""
     complete = complete_model_rows(rows)
-    dictionary = encode.value_dictionary(complete, ["category", "gender"])
+    dictionary = stored(encode.value_dictionary(complete, ["category", "gender"]), "dictionary")
     levels = encode.dictionary_levels(dictionary, ["category", "gender"])
     cats, genders = levels["category"], levels["gender"]
     table = complete.select(
