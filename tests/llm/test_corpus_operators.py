@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -257,6 +258,21 @@ def test_leaks_in_words_outside_the_sample_are_found(spark):
     assert {(at * 50, at) for at in range(20)} <= {(r.doc_id, r.item_id) for r in found}
 
 
+def test_telling_words_are_missing_only_where_the_item_is():
+    """Without all of an item's rarest words too few are left; without all but one, enough are."""
+    rng = np.random.default_rng(3)
+    weights = rng.random(benchmark_leaks.BUCKETS).astype(np.float32)
+    space = benchmark_leaks.LatentSpace(np.ones((benchmark_leaks.BUCKETS, benchmark_leaks.RANK), np.float32), weights)
+    index = benchmark_leaks.ItemIndex(pd.DataFrame({"item_id": [0], "text": ["a b c d e f"], "answer": [None]}), space)
+    for size in range(5, 80):
+        words = rng.integers(0, 40, size)
+        rarest = index.rarest(words)
+        left = [(~np.isin(words, some)).sum() for some in (rarest, rarest[:-1])]
+        assert left[0] < benchmark_leaks.OVERLAP * size <= left[1]
+        others = np.setdiff1d(words, rarest)
+        assert not len(others) or weights[rarest].min() >= weights[others].max()
+
+
 def test_latent_space_does_not_depend_on_a_choice_of_documents(spark):
     """Both tables have the same words in the same passages, in another order."""
     words = [F.concat(F.lit(f"w{i}x"), (F.col("id") * (2 * i + 1) % (50 + 7 * i)).cast("string")) for i in range(8)]

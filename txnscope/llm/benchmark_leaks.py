@@ -50,9 +50,13 @@ def passage_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LatentSpace:
-    """Maps buckets to latent coordinates, scaled so that every dimension counts alike."""
+    """Maps buckets to latent coordinates, scaled so that every dimension counts alike.
+
+    ``weights`` are larger for the buckets of rarer words.
+    """
 
     basis: np.ndarray
+    weights: np.ndarray
 
     def sums(self, found: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The summed coordinates of the words of each stretch of at most ``STEP``."""
@@ -122,7 +126,7 @@ def fit_latent_space(docs: DataFrame, benchmark: DataFrame) -> LatentSpace:
     inner = array_sum(items, products(basis, True), RANK * RANK, np.float32).reshape(RANK, RANK)
     values, turns = np.linalg.eigh(inner)
     turns /= np.sqrt(np.maximum(values, 1e-6 * max(values[-1], 1e-12)))
-    return LatentSpace((basis @ turns * weights[:, None]).astype(np.float32))
+    return LatentSpace((basis @ turns * weights[:, None]).astype(np.float32), weights)
 
 
 def common_in_order(item: list[int], words: list[int]) -> int:
@@ -151,19 +155,29 @@ class ItemIndex:
         self.ids, self.space = items.item_id.tolist(), space
         self.by_window: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         self.used = np.zeros(BUCKETS, dtype=bool)
+        self.telling: dict[int, np.ndarray] = {}
         used = np.flatnonzero(counts >= LEAST_WORDS)
         steps = (counts + 2 * STEP - 2) // STEP
         for n in np.unique(steps[used]):
             rows = used[steps[used] == n]
             vectors = np.zeros((len(rows), RANK))
             held = np.zeros((len(rows), BUCKETS // 8), dtype=np.uint8)  # one bit per bucket
+            self.telling[int(n)] = np.zeros(BUCKETS, dtype=bool)
             for i, row in enumerate(rows):
                 found = buckets(np.array(self.words[row], dtype=np.uint64))
                 vectors[i], self.used[found] = space.basis[found].sum(axis=0), True
                 np.bitwise_or.at(held[i], found >> 3, (1 << (found & 7)).astype(np.uint8))
+                self.telling[int(n)][self.rarest(found)] = True
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12
             self.by_window[int(n)] = rows, vectors.T.astype(np.float32), held
 
+    def rarest(self, found: np.ndarray) -> np.ndarray:
+        """The rarest buckets of an item, so many that no text without all of them holds it."""
+        distinct, times = np.unique(found, return_counts=True)
+        order = np.argsort(-self.space.weights[distinct], kind="stable")
+        left = len(found) - np.cumsum(times[order])
+        return distinct[order[:np.argmax(left < OVERLAP * len(found)) + 1]]
+
     def closeness(self, item: int, words: list[int]) -> float:
         """The best latent cosine of the item and a stretch of its length."""
         wanted, found = [self.space.basis[buckets(np.array(w, dtype=np.uint64))]
@@ -208,13 +222,16 @@ class ItemIndex:
         limit = ends[owner[starts]]
         last = np.searchsorted(starts, limit)  # the first start behind the same text
         bucket = buckets(words)
-        # A window needs as many words of the benchmark as its shortest item must keep.
+        # A window needs as many words of the benchmark as its shortest item must keep, and one
+        # of the rarest words of some item.
         of_items = np.concatenate([[0], np.cumsum(self.used[bucket])])
         open_windows, needed = {}, np.zeros(len(starts), dtype=bool)
         for n, (rows, _, _) in self.by_window.items():
             stop = np.minimum(starts + n * STEP, limit)
             least = OVERLAP * min(len(self.words[r]) for r in rows)
-            open_windows[n] = np.flatnonzero(of_items[stop] - of_items[starts] >= least)
+            telling = np.concatenate([[0], np.cumsum(self.telling[n][bucket])])
+            open_windows[n] = np.flatnonzero((of_items[stop] - of_items[starts] >= least)
+                                             & (telling[stop] > telling[starts]))
             for i in range(n):
                 needed[np.minimum(open_windows[n] + i, last[open_windows[n]] - 1)] = True
         parts = self.space.sums(bucket, starts[needed], np.append(starts[1:], len(words))[needed])
